@@ -8,7 +8,7 @@ Both folders are replaced on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlens import schemas
@@ -51,25 +51,39 @@ def ingest_mode_stats(ex: Extracts, out_dir: str) -> DataFrame:
     return _publish(ex, tagged, valid, MODE_STATS_OUT, out_dir, "mode_stats")
 
 
-def latest_per_key(rows: DataFrame, keys=("game_id", "player_id", "play_date")) -> DataFrame:
+def descending_text(col: str) -> F.Column:
+    """A key that orders text in reverse binary order (NULL lowest).
+
+    Each UTF-8 byte's hex digits are complemented and a terminator above any
+    hex digit is appended, so a prefix sorts after its extensions.
+    """
+    flipped = F.translate(F.hex(F.col(col)), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.concat(flipped, F.lit("Z"))
+
+
+DELIVERY_ORDER = ("loaded_at", "spins", "_domain_desc", "avg_bet", "rtp", "win_ratio", "entry_balance",
+                  "exit_balance", "free_games", "bonus_games", "login_count_d7", "stay", "domain")
+
+
+def newest_delivery(rows: DataFrame, keys=("game_id", "player_id", "play_date")) -> DataFrame:
     """The newest delivery of each key: latest loaded_at, then most spins, then smallest domain.
 
-    Remaining columns break any further tie, so the result does not depend on
-    row order, and identical copies collapse to one row.
+    One maximum over a struct of the ordering columns picks the winner, so the
+    choice does not depend on row order, identical copies collapse to one row,
+    and the aggregation combines partially before its shuffle. Remaining
+    columns break any further tie. Streaming upserts use the same expression.
     """
-    order = [F.col("loaded_at").desc_nulls_last(), F.col("spins").desc_nulls_last(),
-             F.col("domain").asc_nulls_last()]
-    rest = [c for c in rows.columns if c not in (*keys, "loaded_at", "spins", "domain")]
-    order += [F.col(c).asc_nulls_last() for c in rest]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    ranked = rows.withColumn("_domain_desc", descending_text("domain"))
+    best = F.max(F.struct(*[F.col(c) for c in DELIVERY_ORDER])).alias("_best")
+    cols = [c for c in rows.columns if c not in keys]
+    return ranked.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def ingest_player_daily(ex: Extracts, out_dir: str) -> DataFrame:
     """One row per (game, player, day): the newest delivery wins."""
     tagged = _known(ex.player_daily, enabled_games(ex.game_sources, COHORT))
     tagged = tagged.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown_source")))
-    valid = latest_per_key(clean_doubles(tagged.where(F.col("reason").isNull()))
+    valid = newest_delivery(clean_doubles(tagged.where(F.col("reason").isNull()))
                            .select(*schemas.PLAYER_DAILY.names))
     return _publish(ex, tagged, valid, schemas.PLAYER_DAILY, out_dir, "player_daily")
 

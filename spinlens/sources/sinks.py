@@ -64,3 +64,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to path finished (its _SUCCESS marker is present)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of sub-folders of root starting with prefix whose writes finished, sorted."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix) and is_committed(spark, f"{root}/{n}"))
