@@ -29,11 +29,7 @@ def daily_rows(ex: Extracts) -> DataFrame:
     wide = ex.normal_rows.select(
         F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
         "total_bet", "avg_bet", "spins", F.lit(True).alias("from_wide"))
-    fallback = except_games(ex.cohort_daily, wide_games_with_rows(ex.normal_rows)).select(
-        F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
-        (F.col("spins") * F.col("avg_bet")).alias("total_bet"), "avg_bet", "spins",
-        F.lit(False).alias("from_wide"))
-    return wide.unionByName(fallback)
+    return wide.unionByName(fallback_rows(ex))
 
 
 def daily_cells(rows: DataFrame) -> DataFrame:
@@ -52,6 +48,35 @@ def daily_cells(rows: DataFrame) -> DataFrame:
                  F.max("from_wide").alias("from_wide")))
 
 
+def cells_from_domain_days(domain_days: DataFrame) -> DataFrame:
+    """Wide daily cells from the per-domain player rollup.
+
+    Each rollup row is one player in one cell, so the player count is a plain
+    count and needs no distinct aggregation; means are sums over counts of
+    set values, which equals the mean over the raw rows.
+    """
+    return (domain_days.groupBy(F.col("play_date").alias("date"), "game_id", "domain")
+            .agg(F.count(F.lit(1)).alias("player_count"),
+                 F.try_divide(F.sum("rtp_sum"), F.sum("rtp_n").cast("double")).alias("avg_rtp"),
+                 F.sum("total_bet").alias("total_bet"),
+                 F.try_divide(F.sum("avg_bet_sum"), F.sum("avg_bet_n").cast("double")).alias("avg_bet"),
+                 F.sum("spins").alias("total_spins"),
+                 F.lit(True).alias("from_wide")))
+
+
+def fallback_rows(ex: Extracts) -> DataFrame:
+    """Cohort rows of games without any Normal row, shaped like the daily rows."""
+    return except_games(ex.cohort_daily, wide_games_with_rows(ex.normal_rows)).select(
+        F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
+        (F.col("spins") * F.col("avg_bet")).alias("total_bet"), "avg_bet", "spins",
+        F.lit(False).alias("from_wide"))
+
+
+def routed_cells(ex: Extracts, domain_days: DataFrame) -> DataFrame:
+    """All daily cells: wide games from the rollup, the other games from the cohort rows."""
+    return cells_from_domain_days(domain_days).unionByName(daily_cells(fallback_rows(ex)))
+
+
 def dau_daily(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL, "player_count")
 

@@ -23,6 +23,26 @@ def player_days(normal_rows: DataFrame) -> DataFrame:
                  F.avg("rtp").alias("rtp")))
 
 
+def player_domain_days(normal_rows: DataFrame) -> DataFrame:
+    """One row per game, player, day and domain, with sums and non-NULL counts of the measures.
+
+    Both the daily cells (per domain) and the player-day rows (over domains)
+    can be derived from it exactly, so one scan and one shuffle of the raw
+    rows serve both.
+    """
+    return (normal_rows.groupBy("game_id", "player_id", "play_date", "domain")
+            .agg(F.sum("spins").alias("spins"), F.sum("total_bet").alias("total_bet"),
+                 F.sum("rtp").alias("rtp_sum"), F.count("rtp").alias("rtp_n"),
+                 F.sum("avg_bet").alias("avg_bet_sum"), F.count("avg_bet").alias("avg_bet_n")))
+
+
+def player_days_from_domains(domain_days: DataFrame) -> DataFrame:
+    """player_days from the per-domain rollup: sums over domains, RTP mean over all set values."""
+    return (domain_days.groupBy("game_id", "player_id", "play_date")
+            .agg(F.sum("spins").alias("spins"), F.sum("total_bet").alias("total_bet"),
+                 F.try_divide(F.sum("rtp_sum"), F.sum("rtp_n").cast("double")).alias("rtp")))
+
+
 def player_totals(days: DataFrame) -> DataFrame:
     """Lifetime totals per game and player from player_days rows.
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinlens import schemas
 from spinlens.operators import activity, churn, cohorts, first_day, prepare, segments
 from spinlens.sources.extracts import Extracts
+from spinlens.session import checkpoint_root
 from spinlens.sources.sinks import read_back, write_table
 
 log = logging.getLogger(__name__)
@@ -33,13 +36,23 @@ EXPORT_GROUPS = {
 class Marts:
     """Lazily built marts and the intermediate frames they share."""
 
-    def __init__(self, ex: Extracts, max_day: int = 30, idle_days: int = 7):
+    def __init__(self, ex: Extracts, max_day: int = 30, idle_days: int = 7,
+                 domain_days: DataFrame | None = None):
         self.ex = ex
         self.max_day = max_day
         self.idle_days = idle_days
+        self._domain_days = domain_days
+
+    @cached_property
+    def domain_days(self) -> DataFrame:
+        if self._domain_days is not None:
+            return self._domain_days
+        return prepare.player_domain_days(self.ex.normal_rows)
 
     @cached_property
     def player_days(self) -> DataFrame:
+        if self._domain_days is not None:
+            return prepare.player_days_from_domains(self._domain_days)
         return prepare.player_days(self.ex.normal_rows)
 
     @cached_property
@@ -48,7 +61,7 @@ class Marts:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return activity.daily_cells(activity.daily_rows(self.ex))
+        return activity.routed_cells(self.ex, self.domain_days)
 
     @cached_property
     def gap_records(self) -> DataFrame:
@@ -99,35 +112,44 @@ class Marts:
         """One mart under its fixed schema (column order and types)."""
         return getattr(self, name)().to(schemas.MARTS[name])
 
-    def persist_shared(self) -> list[DataFrame]:
-        """Keep the frames several marts read, on memory and disk, for one build."""
-        frames = [self.player_days, self.ex.cohort_daily, self.cells]
-        for f in frames:
-            f.persist(StorageLevel.MEMORY_AND_DISK)
-        return frames
 
 
-def refresh(ex: Extracts, out_dir: str) -> DataFrame:
+def refresh(ex: Extracts, out_dir: str, parallel: int = 4) -> DataFrame:
     """Rebuild all eleven marts, replacing what was under out_dir, and report row counts.
 
-    Each mart is written as Parquet partitioned by game_id. Marts are small by
-    construction (bounded by games x days x domains or bins), so each game's
-    partition is written as one file.
+    The wide extract is rolled up once to one row per player, day and domain
+    and checkpointed to the shared checkpoint folder; daily cells and
+    player-day rows both derive from that rollup, so the largest table is
+    scanned and shuffled once. Marts that do not depend on each other are
+    written by concurrent Spark jobs. The catalog mart is built last, from the
+    written marts. Each mart is Parquet partitioned by game_id; marts are
+    small by construction (bounded by games x days x domains or bins).
     """
-    marts = Marts(ex)
-    shared = marts.persist_shared()
-    counts = []
-    try:
-        for name in MART_NAMES:
-            path = f"{out_dir.rstrip('/')}/{name}"
-            write_table(marts.mart(name), path, "parquet", partition_by="game_id")
-            n = read_back(ex.spark, path, "parquet", schemas.MARTS[name]).count()
-            log.info("mart %s: %d rows", name, n)
-            counts.append((name, n))
-    finally:
-        for f in shared:
-            f.unpersist()
-    return ex.spark.createDataFrame(counts, "mart STRING, row_count BIGINT")
+    checkpoint_root(ex.spark)
+    domain_days = prepare.player_domain_days(ex.normal_rows).checkpoint(eager=True)
+    marts = Marts(ex, domain_days=domain_days)
+    root = out_dir.rstrip("/")
+
+    def publish(name: str, df: DataFrame) -> tuple[str, int]:
+        path = f"{root}/{name}"
+        write_table(df, path, "parquet", partition_by="game_id")
+        n = read_back(ex.spark, path, "parquet", schemas.MARTS[name]).count()
+        log.info("mart %s: %d rows", name, n)
+        return name, n
+
+    first = [n for n in MART_NAMES if n != "games"]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = dict(pool.map(lambda n: publish(n, marts.mart(n)), first))
+
+    def written(name: str) -> DataFrame:
+        return read_back(ex.spark, f"{root}/{name}", "parquet", schemas.MARTS[name])
+
+    wide = activity.wide_games_with_rows(ex.normal_rows).select("game_id", F.lit(True).alias("_wide"))
+    cells = (written("dau_daily").join(F.broadcast(wide), "game_id", "left")
+             .select("date", "game_id", F.coalesce("_wide", F.lit(False)).alias("from_wide")))
+    games = activity.game_catalog(cells, written("cohort_matrix"), written("fdr_overview"))
+    counts.update([publish("games", games.to(schemas.MARTS["games"]))])
+    return ex.spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart STRING, row_count BIGINT")
 
 
 def export(ex: Extracts, out_dir: str, group: str = "all", fmt: str = "parquet") -> DataFrame:
