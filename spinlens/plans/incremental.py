@@ -69,12 +69,15 @@ def _step_dir(root: str, day: dt.date) -> str:
     return f"{root}/step={day.isoformat()}"
 
 
-def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int = 7) -> DataFrame:
+def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int = 7,
+                          until=None) -> DataFrame:
     """First days computed one date at a time from a carried-forward last-seen date per player.
 
     The player-day rows are written once, partitioned by date, so each step
     reads one date. After each date the per-player state is written; a restart
     resumes after the last date whose state and output are both committed.
+    With until, steps stop after that date, as a daily job that has only run
+    up to a given day; a later call continues from there.
     """
     spark = player_days.sparkSession
     root = out_dir.rstrip("/")
@@ -85,6 +88,9 @@ def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int
     days = read_back(spark, days_path, "parquet", PLAYER_DAYS)
     # The schedule: one step per distinct date, bounded by the extract's date span.
     dates = sorted(r[0] for r in days.select("play_date").distinct().collect())
+    if until is not None:
+        last = dt.date.fromisoformat(until) if isinstance(until, str) else until
+        dates = [d for d in dates if d <= last]
     state = spark.createDataFrame([], STATE)
     for day in dates:
         state_path, step_out = _step_dir(state_root, day), _step_dir(out_root, day)
