@@ -1,30 +1,93 @@
-"""Exact percentiles that stay distributed.
+"""Exact percentiles as aggregate expressions.
 
-Values are first counted per (group, value) with an ordinary shuffle, so a
-large group is spread over many tasks and repeated values collapse. The exact
-percentile then runs over those weighted values.
+``percentile`` is a partial aggregate: each task keeps a map from distinct
+value to its count and the maps are merged per group, so repeated values are
+held once and the computation fits in the same aggregation as the other
+measures, with no second pass over the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      fractions: Mapping[str, float]) -> DataFrame:
-    """One row per key with a column per fraction: the interpolated percentile.
+def exact_percentile(col: str | Column, fraction: float) -> Column:
+    """The interpolated percentile: position (n - 1) * fraction of the sorted non-NULL values.
 
-    For fraction q over n sorted values the result sits at position (n - 1) * q,
-    interpolating between neighbours, so the median of an even count is the
-    mean of the two middle values. NULL values are skipped.
+    The median of an even count is therefore the mean of the two middle values.
     """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.percentile(c.cast("double"), F.lit(float(fraction)))
+
+
+def exact_percentiles(col: str | Column, fractions) -> Column:
+    """Several interpolated percentiles of one column, as an array in the given order."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.percentile(c.cast("double"), F.array(*[F.lit(float(q)) for q in fractions]))
+
+
+def median(col: str | Column) -> Column:
+    return exact_percentile(col, 0.5)
+
+
+def bracketed_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float],
+                        accuracy: int = 10000, margin: float = 0.0005) -> DataFrame:
+    """Exact interpolated quantiles per group without holding a whole group in one task.
+
+    1. One aggregation finds n and, from a quantile sketch with rank error at
+       most n / accuracy, a value bracket [lo, hi] around each target rank.
+    2. The rows are joined to their group's brackets (one row per group, so the
+       planner broadcasts it when small and adaptive execution splits a skewed
+       group otherwise). Values below each bracket are counted; values inside
+       are counted per distinct value: about 2 * margin * n at most, however
+       large the group, and far fewer when values repeat.
+    3. A running count over each bracket finds the values at the two ranks
+       around position (n - 1) * q, which are interpolated.
+
+    Groups too small for the margin to cover the sketch's error (fewer than
+    10 / (margin - 1 / accuracy) values) are bracketed whole, which is equally
+    bounded. Returns one row per group with a column per fraction; NULL values
+    are skipped.
+    """
+    if 1.0 / accuracy >= margin:
+        raise ValueError("margin must exceed the sketch's rank error 1 / accuracy")
+    small = int(10 / (margin - 1.0 / accuracy))
     names = list(fractions)
     qs = [float(fractions[n]) for n in names]
-    weighted = (df.where(F.col(value).isNotNull())
-                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")))
-    arr = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(q) for q in qs]), F.col("_w"))
-    out = weighted.groupBy(*keys).agg(arr.alias("_p"))
-    return out.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    probes = [p for q in qs for p in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", probes, accuracy).alias("_br"))
+    whole = F.col("_n") < F.lit(small)
+    brackets = F.array(*[F.struct(
+        F.lit(i).alias("i"),
+        F.when(whole | F.lit(q - margin <= 0.0), F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("lo"),
+        F.when(whole | F.lit(q + margin >= 1.0), F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("hi"),
+        ((F.col("_n") - 1).cast("double") * F.lit(q)).alias("pos")) for i, q in enumerate(qs)])
+    bounds = stats.select(*keys, brackets.alias("_b"))
+    tagged = rows.join(bounds, keys, "inner")
+    below = tagged.groupBy(*keys).agg(*[
+        F.count(F.when(F.col("_v") < F.col("_b")[i]["lo"], 1)).alias(f"_below{i}") for i in range(len(qs))])
+    inside = (tagged.select(*keys, "_v", F.explode(F.filter(
+        "_b", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))).alias("_t"))
+        .groupBy(*keys, F.col("_t.i").alias("_i"), F.col("_t.pos").alias("_pos"), "_v")
+        .agg(F.count(F.lit(1)).alias("_c")))
+    below_long = below.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(f"_below{i}").alias("_below")) for i in range(len(qs))]))
+        .alias("_x")).select(*keys, "_x._i", "_x._below")
+    w = (Window.partitionBy(*keys, "_i").orderBy("_v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (inside.join(below_long, [*keys, "_i"])
+              .withColumn("_end", F.col("_below") + F.sum("_c").over(w)))
+    # The value at 0-based rank r is the first distinct value whose running count passes r.
+    picked = ranked.groupBy(*keys, "_i", "_pos").agg(
+        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_v"))).alias("_z"))
+    value_at = F.col("_a") + (F.col("_pos") - F.floor("_pos")) * (F.col("_z") - F.col("_a"))
+    return (picked.groupBy(*keys)
+            .agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(n) for i, n in enumerate(names)]))

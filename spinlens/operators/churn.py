@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlens.functions import count_where, exact_percentiles, pct, ratio, round_half_up
+from spinlens.functions import bracketed_quantiles, count_where, pct, ratio, round_half_up
 
 KEY = ["game_id", "player_id"]
 POPULATIONS = ("pre_cutoff", "churned", "active")
@@ -142,6 +142,16 @@ def churn_last_days(cohort_daily: DataFrame, n: int = 3, idle_days: int = 7) ->
                     pct("_losing", "n_players", 2).alias("pct_losing")))
 
 
+def _medians(rows: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Exact medians of several columns per group, one output column each."""
+    long = rows.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_m"), F.col(col).cast("double").alias("_v"))
+        for name, col in columns.items()])).alias("_x")).select(*keys, "_x._m", "_x._v")
+    meds = bracketed_quantiles(long, [*keys, "_m"], "_v", {"_med": 0.5})
+    return meds.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == name, F.col("_med"))).alias(name)
+                                     for name in columns])
+
+
 def exit_balance_profile(last_rows: DataFrame) -> DataFrame:
     """Per game and population: mean and median balances and shares leaving with (almost) nothing."""
     keys = ["game_id", "population"]
@@ -152,9 +162,8 @@ def exit_balance_profile(last_rows: DataFrame) -> DataFrame:
                  F.avg("exit_balance").alias("mean_exit"),
                  count_where(ex == 0).alias("_z"), count_where(ex < 1).alias("_b1"),
                  count_where(ex < 10).alias("_b10")))
-    med_entry = exact_percentiles(last_rows, keys, "entry_balance", {"median_entry": 0.5})
-    med_exit = exact_percentiles(last_rows, keys, "exit_balance", {"median_exit": 0.5})
-    return (base.join(med_entry, keys, "left").join(med_exit, keys, "left")
+    meds = _medians(last_rows, keys, {"median_entry": "entry_balance", "median_exit": "exit_balance"})
+    return (base.join(meds, keys, "left")
             .select(*keys, "n", "mean_entry", "median_entry", "mean_exit", "median_exit",
                     pct("_z", "n").alias("pct_exit_zero"),
                     pct("_b1", "n").alias("pct_exit_below_1"),
@@ -165,13 +174,9 @@ def active_profile(last_rows: DataFrame) -> DataFrame:
     """Active players on their last day: median balances and win ratio, share in profit."""
     rows = last_rows.where(F.col("population") == "active")
     base = (rows.groupBy("game_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 count_where(F.col("win_ratio") >= 1).alias("_p")))
-    meds = [exact_percentiles(rows, ["game_id"], c, {name: 0.5})
-            for c, name in (("entry_balance", "median_entry"), ("exit_balance", "median_exit"),
-                            ("win_ratio", "median_win_ratio"))]
-    out = base
-    for m in meds:
-        out = out.join(m, "game_id", "left")
-    return out.select("game_id", "n", "median_entry", "median_exit", "median_win_ratio",
-                      pct("_p", "n").alias("pct_profit"))
+            .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("win_ratio") >= 1).alias("_p")))
+    meds = _medians(rows, ["game_id"], {"median_entry": "entry_balance", "median_exit": "exit_balance",
+                                        "median_win_ratio": "win_ratio"})
+    return (base.join(meds, "game_id", "left")
+            .select("game_id", "n", "median_entry", "median_exit", "median_win_ratio",
+                    pct("_p", "n").alias("pct_profit")))

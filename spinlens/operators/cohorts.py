@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlens.functions import count_where, exact_percentiles, pct, ratio
+from spinlens.functions import count_where, median, pct, ratio
 from spinlens.operators.prepare import day_sequence, is_first_day, returned_next_day
 
 
@@ -72,9 +72,9 @@ def day1_spread(records: DataFrame) -> DataFrame:
     pooled = daily.groupBy("game_id").agg(
         F.sum("_n").alias("new_players"), F.sum("_r").alias("_ret"),
         F.count(F.lit(1)).alias("days"),
-        F.min("_rate").alias("min_daily_pct"), F.max("_rate").alias("max_daily_pct"))
-    med = exact_percentiles(daily, ["game_id"], "_rate", {"median_daily_pct": 0.5})
-    return (pooled.join(med, "game_id", "left")
+        F.min("_rate").alias("min_daily_pct"), F.max("_rate").alias("max_daily_pct"),
+        median("_rate").alias("median_daily_pct"))
+    return (pooled
             .select("game_id", F.col("new_players").cast("bigint").alias("new_players"),
                     pct("_ret", "new_players", 1).alias("pooled_day1_pct"),
                     "days", "min_daily_pct", "max_daily_pct", "median_daily_pct"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlens.functions import (GAP_BINS, RTP_BINS, SPIN_BINS, Bins, count_where,
-                                exact_percentiles, pct, round_half_up)
+from spinlens.functions import (GAP_BINS, RTP_BINS, SPIN_BINS, Bins, bracketed_quantiles, count_where,
+                                median, pct, round_half_up)
 from spinlens.sources.extracts import except_games
 
 
@@ -40,11 +40,10 @@ def fdr_overview(records: DataFrame) -> DataFrame:
                  F.avg(F.when(lab == 1, F.col("spins"))).alias("_as1"),
                  F.avg(F.when(lab == 0, F.col("spins"))).alias("_as0"),
                  F.avg(F.when(lab == 1, F.col("rtp"))).alias("_ar1"),
-                 F.avg(F.when(lab == 0, F.col("rtp"))).alias("_ar0")))
-    med = exact_percentiles(records, ["game_id", "label"], "spins", {"_med": 0.5})
-    med = med.groupBy("game_id").agg(F.max(F.when(F.col("label") == 1, F.col("_med"))).alias("_m1"),
-                                     F.max(F.when(F.col("label") == 0, F.col("_med"))).alias("_m0"))
-    return (base.join(med, "game_id", "left")
+                 F.avg(F.when(lab == 0, F.col("rtp"))).alias("_ar0"),
+                 median(F.when(lab == 1, F.col("spins"))).alias("_m1"),
+                 median(F.when(lab == 0, F.col("spins"))).alias("_m0")))
+    return (base
             .select("game_id", "total_records", "retained", "not_retained",
                     pct("retained", "total_records", 2).alias("retention_pct"),
                     round_half_up("_as1", 2).alias("avg_spin_ret"),
@@ -55,29 +54,30 @@ def fdr_overview(records: DataFrame) -> DataFrame:
                     round_half_up("_ar0", 4).alias("avg_rtp_not")))
 
 
-def _segment_rows(records: DataFrame, bins: Bins, col: str, seg_type: str,
-                  with_rtp: bool) -> DataFrame:
+def fdr_segments(records: DataFrame, spin_bins: Bins = SPIN_BINS, rtp_bins: Bins = RTP_BINS) -> DataFrame:
+    """Retention per spin bin (with RTP by outcome) and per RTP bin; records without a bin drop out.
+
+    Each record is tagged with both of its bins and one aggregation counts
+    them, so the records are computed and scanned once for both lists.
+    """
     lab = F.col("label")
-    binned = records.select("game_id", "label", "rtp", bins.label(col).alias("seg_label"),
-                            bins.order(col).alias("seg_order"))
-    agg = (binned.where(F.col("seg_label").isNotNull())
-           .groupBy("game_id", "seg_label", "seg_order")
+    tags = F.array(
+        F.struct(F.lit("spin").alias("seg_type"), spin_bins.label("spins").alias("seg_label"),
+                 spin_bins.order("spins").alias("seg_order")),
+        F.struct(F.lit("rtp").alias("seg_type"), rtp_bins.label("rtp").alias("seg_label"),
+                 rtp_bins.order("rtp").alias("seg_order")))
+    tagged = (records.select("game_id", "label", "rtp", F.explode(tags).alias("t"))
+              .select("game_id", "label", "rtp", "t.*").where(F.col("seg_label").isNotNull()))
+    agg = (tagged.groupBy("game_id", "seg_type", "seg_label", "seg_order")
            .agg(count_where(lab == 1).alias("retained"), count_where(lab == 0).alias("not_retained"),
                 F.avg(F.when(lab == 1, F.col("rtp"))).alias("_r1"),
                 F.avg(F.when(lab == 0, F.col("rtp"))).alias("_r0")))
-    none = F.lit(None).cast("double")
+    is_spin = F.col("seg_type") == "spin"
     return agg.select(
-        "game_id", F.lit(seg_type).alias("seg_type"), "seg_label", "seg_order",
-        "retained", "not_retained",
+        "game_id", "seg_type", "seg_label", "seg_order", "retained", "not_retained",
         pct("retained", F.col("retained") + F.col("not_retained"), 2).alias("retention_pct"),
-        (round_half_up("_r1", 4) if with_rtp else none).alias("avg_rtp_ret"),
-        (round_half_up("_r0", 4) if with_rtp else none).alias("avg_rtp_not"))
-
-
-def fdr_segments(records: DataFrame) -> DataFrame:
-    """Retention per spin bin (with RTP by outcome) and per RTP bin; records without a bin drop out."""
-    return (_segment_rows(records, SPIN_BINS, "spins", "spin", True)
-            .unionByName(_segment_rows(records, RTP_BINS, "rtp", "rtp", False)))
+        F.when(is_spin, round_half_up("_r1", 4)).alias("avg_rtp_ret"),
+        F.when(is_spin, round_half_up("_r0", 4)).alias("avg_rtp_not"))
 
 
 def fdr_coverage(sources: dict[str, DataFrame]) -> DataFrame:
@@ -112,10 +112,11 @@ def fdr_group_summary(gaps: DataFrame, flagged: DataFrame) -> DataFrame:
     base = (rows.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("player_id").alias("players"),
                  F.avg("spins").alias("_as"), F.avg("rtp").alias("_ar"),
-                 F.sum("total_bet").alias("_tb"), F.avg("avg_bet").alias("_ab")))
-    meds = (exact_percentiles(rows, keys, "spins", {"_ms": 0.5})
-            .join(exact_percentiles(rows, keys, "rtp", {"_mr": 0.5}), keys, "full"))
-    return (base.join(meds, keys, "left")
+                 F.sum("total_bet").alias("_tb"), F.avg("avg_bet").alias("_ab"),
+                 median("spins").alias("_ms")))
+    # RTP is continuous, so its median is bracketed rather than held whole per group.
+    med_rtp = bracketed_quantiles(rows, keys, "rtp", {"_mr": 0.5})
+    return (base.join(med_rtp, keys, "left")
             .select(*keys, "records", "players",
                     round_half_up("_as", 4).alias("avg_spins"), round_half_up("_ms", 4).alias("med_spins"),
                     round_half_up("_ar", 4).alias("avg_rtp"), round_half_up("_mr", 4).alias("med_rtp"),

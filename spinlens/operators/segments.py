@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlens.functions import (PLAY_DAY_BINS, SPIN_BINS, STUDY_PLAY_DAY_BINS, STUDY_SPIN_BINS,
-                                Bins, exact_percentiles, pct, ratio, round_half_up)
+                                Bins, bracketed_quantiles, pct, ratio, round_half_up)
 
 MEASURES = ("play_days", "total_spins", "total_bet")
 PERCENTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90, "p95": 0.95,
@@ -102,16 +102,18 @@ def spin_distribution(totals: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles per game and measure."""
     long = _measures_long(totals)
     keys = ["game_id", "measure"]
-    stats = (long.where(F.col("value").isNotNull()).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+    stats = (long.groupBy(*keys)
+             .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
                   F.stddev_samp("value").alias("stddev"),
-                  F.min("value").alias("min"), F.max("value").alias("max")))
-    pcts = exact_percentiles(long, keys, "value", PERCENTILES)
-    games = totals.groupBy("game_id").agg(F.count(F.lit(1)).alias("players"),
-                                          F.sum("total_bet").alias("game_total_bet"))
-    return (stats.join(pcts, keys, "left").join(games, "game_id", "left")
+                  F.min("value").alias("min"), F.max("value").alias("max"),
+                  F.count(F.lit(1)).alias("players"),
+                  F.sum(F.when(F.col("measure") == "total_bet", F.col("value"))).alias("_bet")))
+    pcts = bracketed_quantiles(long, keys, "value", PERCENTILES)
+    # players and the game's total bet are per game: every measure has one row per player.
+    w = Window.partitionBy("game_id")
+    return (stats.where(F.col("n") > 0).join(pcts, keys, "left")
             .select(*keys, "n", "mean", "stddev", "min", "max", *PERCENTILES,
-                    "players", "game_total_bet"))
+                    "players", F.max("_bet").over(w).alias("game_total_bet")))
 
 
 def approx_spin_percentiles(totals: DataFrame, accuracy: int = 10000) -> DataFrame:
