@@ -335,6 +335,11 @@ def source_retention_compare(spark, source_dir, start=DAY1_START, end=DAY1_END):
         cohorts.cohort_day1(m.ex.cohort_rows, start, end), _both_games(m.ex))
 
 
+def retention_flag_accuracy(spark, source_dir):
+    m = _marts(spark, source_dir)
+    return quality.retention_flag_accuracy(m.ex.retention_ref, m.player_days, m.ex.wide_games)
+
+
 # ---- ingestion ---------------------------------------------------------------
 
 def ingest_mode_stats(spark, source_dir, out_dir=None):

@@ -1,6 +1,6 @@
 """DuckDB statements of the cohort and day-1 retention queries' results (see base_sql)."""
 
-from spinlens.operators.base_sql import ctes, half_up, pct
+from spinlens.operators.base_sql import ctes, pct
 
 COHORT_MATRIX_MART = ctes("matrix") + "SELECT * FROM matrix"
 

@@ -105,3 +105,19 @@ SELECT COALESCE(np.game_id, cd.game_id) AS game_id, COALESCE(np.date, cd.date) A
        COALESCE(cd.n, 0) AS cohort_size, COALESCE({pct('cd.r', 'cd.n', 1)}, 0.0) AS cohort_day1_pct,
        {half_up('COALESCE(cd.n, 0)::DOUBLE / NULLIF(COALESCE(np.n, 0), 0)', 2)} AS size_ratio
 FROM np FULL JOIN cd ON np.game_id = cd.game_id AND np.date = cd.date"""
+
+RETENTION_FLAG_ACCURACY = ctes("pdays", "wide_games", "game_last") + f""",
+r AS (SELECT * FROM retention_ref WHERE game_id IN (SELECT game_id FROM wide_games)),
+o AS (
+    SELECT r.game_id, r.d1, r.d7,
+           CASE WHEN r.reg_date + 1 > g.last_date THEN NULL
+                WHEN EXISTS (SELECT 1 FROM pdays p WHERE p.game_id = r.game_id AND p.player_id = r.player_id
+                             AND p.play_date = r.reg_date + 1) THEN 1 ELSE 0 END AS o1,
+           CASE WHEN r.reg_date + 7 > g.last_date THEN NULL
+                WHEN EXISTS (SELECT 1 FROM pdays p WHERE p.game_id = r.game_id AND p.player_id = r.player_id
+                             AND p.play_date = r.reg_date + 7) THEN 1 ELSE 0 END AS o7
+    FROM r LEFT JOIN game_last g USING (game_id)),
+c AS (SELECT game_id, 'd1' AS flag, d1 AS upstream, CAST(o1 AS INTEGER) AS observed, COUNT(*) AS n FROM o GROUP BY ALL
+      UNION ALL
+      SELECT game_id, 'd7', d7, CAST(o7 AS INTEGER), COUNT(*) FROM o GROUP BY ALL)
+SELECT *, {pct('n', 'SUM(n) OVER (PARTITION BY game_id, flag, upstream)', 1)} AS pct FROM c"""

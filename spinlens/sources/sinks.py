@@ -26,7 +26,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: st
     if partition_by:
         w = w.partitionBy(partition_by)
     if fmt == "csv":
-        w.option("header", True).option("encoding", "UTF-8").csv(path)
+        # Keep leading and trailing spaces: they make distinct codes (such as 'KBX ').
+        (w.option("header", True).option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         w.option("ignoreNullFields", False).json(path)
     else:
@@ -37,7 +39,9 @@ def read_back(spark: SparkSession, path: str, fmt: str, schema: T.StructType) ->
     """Read a written table with its declared schema; partition columns keep their declared type."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("encoding", "UTF-8").csv(path).select(*schema.names)
+        return (reader.option("header", True).option("encoding", "UTF-8")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path).select(*schema.names))
     if fmt == "json":
         return reader.json(path).select(*schema.names)
     return reader.format(fmt).load(path).select(*schema.names)

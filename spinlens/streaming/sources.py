@@ -16,8 +16,23 @@ from spinlens.functions import day_of, nan_to_null
 from spinlens.sources.extracts import WIDE, enabled_games
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB so it can outgrow executor memory.
+
+    A query restarted from a checkpoint keeps the provider recorded there.
+    """
+    current = spark.conf.get(STATE_STORE, None)
+    if not current or "HDFSBackedStateStoreProvider" in current:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, table: str,
                    max_files_per_trigger: int | None = 1) -> DataFrame:
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(schemas.SOURCES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -49,6 +49,19 @@ def test_export_round_trip(spark, sf0001, fmt):
         assert not diff_rows(getattr(jobs, f"{name}_mart")(spark, sf0001).collect(), back.collect())
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_export_all_marts_keeps_values_on_odd_data(spark, fmt):
+    from conftest import data_root
+    odd = str(data_root() / "odd")
+    out = work_dir(spark, "export-test")
+    counts = {r.mart: r.row_count for r in jobs.export_marts(spark, odd, group="all", fmt=fmt,
+                                                             out_dir=out).collect()}
+    assert set(counts) == set(schemas.MARTS)
+    for name in ("domains", "dau_daily", "segment_cross", "churn_exit_type"):
+        back = read_back(spark, f"{out}/{name}", fmt, schemas.MARTS[name]).collect()
+        assert not diff_rows(getattr(jobs, f"{name}_mart")(spark, odd).collect(), back), name
+
+
 def test_export_rejects_unknown_group(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.export_marts(spark, sf0001, group="nope")
