@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlens.operators import activity, churn, cohorts, first_day, prepare, quality, reports, segments
 from spinlens.plans import incremental, ingest, marts as mart_plans, model, studies
+from spinlens import schemas
 from spinlens.session import work_dir
 from spinlens.sources.extracts import Extracts
 
@@ -36,7 +37,7 @@ def _both_games(ex: Extracts) -> DataFrame:
 # ---- marts -------------------------------------------------------------------
 
 def games_mart(spark, source_dir):
-    return _marts(spark, source_dir).mart("games")
+    return activity.game_catalog_direct(Extracts(spark, source_dir)).to(schemas.MARTS["games"])
 
 
 def domains_mart(spark, source_dir):

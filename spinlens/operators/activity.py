@@ -131,6 +131,37 @@ def game_catalog(cells: DataFrame, matrix: DataFrame, fdr_overview: DataFrame) -
                  F.max("has_fdr").cast("int").alias("has_fdr")))
 
 
+def game_catalog_direct(ex: Extracts) -> DataFrame:
+    """The game catalog from three per-game aggregates, without building the marts.
+
+    - Wide games: the range of Normal play dates. A game with a single date
+      has only censored first-day records, so no first-day overview.
+    - Cohort matrix: cohort days holding day-0 rows (every such day has a
+      day-0 cell, and a day without one has no cells).
+    - Cohort first-day records exist when a flagged row (login count 1) lies
+      before the game's last play date; rows on the last date are censored.
+    Games with cohort rows but no Normal row have fallback daily cells.
+    """
+    wide = ex.normal_rows.groupBy("game_id").agg(
+        F.min("play_date").alias("_w0"), F.max("play_date").alias("_w1"))
+    daily = ex.cohort_daily.groupBy("game_id").agg(
+        F.max("play_date").alias("_last"),
+        F.min(F.when(F.col("login_count_d7") == 1, F.col("play_date"))).alias("_flag0"))
+    day0 = (ex.cohort_rows.where(F.col("day_index") == 0)
+            .groupBy("game_id").agg(F.min("cohort_day").alias("_c0"), F.max("cohort_day").alias("_c1")))
+    cohort_games = ex.cohort_games.withColumn("_cg", F.lit(True))
+    j = (wide.join(daily, "game_id", "full").join(day0, "game_id", "full")
+         .join(F.broadcast(cohort_games), "game_id", "left"))
+    has_fdr = (F.when(F.col("_cg").isNotNull(), F.coalesce(F.col("_flag0") < F.col("_last"), F.lit(False)))
+               .otherwise(F.coalesce(F.col("_w0") < F.col("_w1"), F.lit(False))))
+    return j.select(
+        "game_id",
+        F.least("_w0", "_c0").alias("date_from"), F.greatest("_w1", "_c1").alias("date_to"),
+        F.col("_w0").isNotNull().cast("int").alias("has_wide"),
+        F.col("_c0").isNotNull().cast("int").alias("has_cohort"),
+        has_fdr.cast("int").alias("has_fdr"))
+
+
 def wide_daily_cells(ex: Extracts, normal_rows: DataFrame | None = None) -> DataFrame:
     """Daily cells of games with an enabled wide extract, from their Normal rows only."""
     rows = ex.normal_rows if normal_rows is None else normal_rows
