@@ -34,23 +34,27 @@ def median(col: str | Column) -> Column:
 
 
 def bracketed_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float],
-                        accuracy: int = 10000, margin: float = 0.0005) -> DataFrame:
+                        accuracy: int = 10000, margin: float = 0.0005,
+                        extra: Sequence[Column] = ()) -> DataFrame:
     """Exact interpolated quantiles per group without holding a whole group in one task.
 
     1. One aggregation finds n and, from a quantile sketch with rank error at
        most n / accuracy, a value bracket [lo, hi] around each target rank.
+       Further per-group aggregates over df (``extra``) are computed in the
+       same pass and returned alongside.
     2. The rows are joined to their group's brackets (one row per group, so the
        planner broadcasts it when small and adaptive execution splits a skewed
-       group otherwise). Values below each bracket are counted; values inside
-       are counted per distinct value: about 2 * margin * n at most, however
-       large the group, and far fewer when values repeat.
+       group otherwise). In one grouped pass, values below a bracket collapse to
+       a single count and values inside are counted per distinct value: about
+       2 * margin * n at most, however large the group, and far fewer when
+       values repeat.
     3. A running count over each bracket finds the values at the two ranks
        around position (n - 1) * q, which are interpolated.
 
     Groups too small for the margin to cover the sketch's error (fewer than
     10 / (margin - 1 / accuracy) values) are bracketed whole, which is equally
     bounded. Returns one row per group with a column per fraction; NULL values
-    are skipped.
+    are skipped by the quantiles.
     """
     if 1.0 / accuracy >= margin:
         raise ValueError("margin must exceed the sketch's rank error 1 / accuracy")
@@ -58,36 +62,38 @@ def bracketed_quantiles(df: DataFrame, keys: Sequence[str], value: str, fraction
     names = list(fractions)
     qs = [float(fractions[n]) for n in names]
     keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    v = F.col(value).cast("double")
     probes = [p for q in qs for p in (max(q - margin, 0.0), min(q + margin, 1.0))]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", probes, accuracy).alias("_br"))
+    stats = df.groupBy(*keys).agg(
+        F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.percentile_approx(v, probes, accuracy).alias("_br"), *extra)
     whole = F.col("_n") < F.lit(small)
     brackets = F.array(*[F.struct(
         F.lit(i).alias("i"),
         F.when(whole | F.lit(q - margin <= 0.0), F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("lo"),
         F.when(whole | F.lit(q + margin >= 1.0), F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("hi"),
         ((F.col("_n") - 1).cast("double") * F.lit(q)).alias("pos")) for i, q in enumerate(qs)])
-    bounds = stats.select(*keys, brackets.alias("_b"))
-    tagged = rows.join(bounds, keys, "inner")
-    below = tagged.groupBy(*keys).agg(*[
-        F.count(F.when(F.col("_v") < F.col("_b")[i]["lo"], 1)).alias(f"_below{i}") for i in range(len(qs))])
-    inside = (tagged.select(*keys, "_v", F.explode(F.filter(
-        "_b", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))).alias("_t"))
-        .groupBy(*keys, F.col("_t.i").alias("_i"), F.col("_t.pos").alias("_pos"), "_v")
-        .agg(F.count(F.lit(1)).alias("_c")))
-    below_long = below.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(f"_below{i}").alias("_below")) for i in range(len(qs))]))
-        .alias("_x")).select(*keys, "_x._i", "_x._below")
-    w = (Window.partitionBy(*keys, "_i").orderBy("_v")
+    bounds = stats.where(F.col("_n") > 0).select(*keys, brackets.alias("_b"))
+    rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    # Per fraction: below the bracket -> (inside=False, NULL value); inside -> (True, value).
+    marks = F.transform("_b", lambda b: F.struct(
+        b["i"].alias("i"), b["pos"].alias("pos"), (F.col("_v") >= b["lo"]).alias("inside"),
+        F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("v"), (F.col("_v") > b["hi"]).alias("above")))
+    tagged = (rows.join(bounds, keys, "inner")
+              .select(*keys, F.explode(marks).alias("_mark"))
+              .where(~F.col("_mark.above")))
+    counted = (tagged.groupBy(*keys, F.col("_mark.i").alias("_i"), F.col("_mark.pos").alias("_pos"),
+                              F.col("_mark.inside").alias("_in"), F.col("_mark.v").alias("_val"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    w = (Window.partitionBy(*keys, "_i").orderBy("_in", "_val")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (inside.join(below_long, [*keys, "_i"])
-              .withColumn("_end", F.col("_below") + F.sum("_c").over(w)))
+    ranked = counted.withColumn("_end", F.sum("_c").over(w)).where(F.col("_in"))
     # The value at 0-based rank r is the first distinct value whose running count passes r.
     picked = ranked.groupBy(*keys, "_i", "_pos").agg(
-        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_v"))).alias("_a"),
-        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_v"))).alias("_z"))
+        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_val"))).alias("_a"),
+        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_val"))).alias("_z"))
     value_at = F.col("_a") + (F.col("_pos") - F.floor("_pos")) * (F.col("_z") - F.col("_a"))
-    return (picked.groupBy(*keys)
-            .agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(n) for i, n in enumerate(names)]))
+    quantiles = (picked.groupBy(*keys)
+                 .agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(n) for i, n in enumerate(names)]))
+    extra_names = [c for c in stats.columns if c not in (*keys, "_n", "_min", "_max", "_br")]
+    return stats.select(*keys, *extra_names).join(quantiles, keys, "left")

@@ -145,13 +145,14 @@ def churn_last_days(cohort_daily: DataFrame, n: int = 3, idle_days: int = 7) ->
 def _medians(rows: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
     """Exact medians of several columns per group, one output column each."""
     long = rows.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_m"), F.col(col).cast("double").alias("_v"))
-        for name, col in columns.items()])).alias("_x")).select(*keys, "_x._m", "_x._v")
-    meds = bracketed_quantiles(long, [*keys, "_m"], "_v", {"_med": 0.5})
-    return meds.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == name, F.col("_med"))).alias(name)
+        F.struct(F.lit(name).alias("_measure"), F.col(col).cast("double").alias("_value"))
+        for name, col in columns.items()])).alias("_x")).select(*keys, "_x._measure", "_x._value")
+    meds = bracketed_quantiles(long, [*keys, "_measure"], "_value", {"_med": 0.5})
+    return meds.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_med"))).alias(name)
                                      for name in columns])
 
 
+
 def exit_balance_profile(last_rows: DataFrame) -> DataFrame:
     """Per game and population: mean and median balances and shares leaving with (almost) nothing."""
     keys = ["game_id", "population"]

@@ -102,16 +102,15 @@ def spin_distribution(totals: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles per game and measure."""
     long = _measures_long(totals)
     keys = ["game_id", "measure"]
-    stats = (long.groupBy(*keys)
-             .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
-                  F.stddev_samp("value").alias("stddev"),
-                  F.min("value").alias("min"), F.max("value").alias("max"),
-                  F.count(F.lit(1)).alias("players"),
-                  F.sum(F.when(F.col("measure") == "total_bet", F.col("value"))).alias("_bet")))
-    pcts = bracketed_quantiles(long, keys, "value", PERCENTILES)
+    stats = bracketed_quantiles(long, keys, "value", PERCENTILES, extra=[
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.count(F.lit(1)).alias("players"),
+        F.sum(F.when(F.col("measure") == "total_bet", F.col("value"))).alias("_bet")])
     # players and the game's total bet are per game: every measure has one row per player.
     w = Window.partitionBy("game_id")
-    return (stats.where(F.col("n") > 0).join(pcts, keys, "left")
+    return (stats.where(F.col("n") > 0)
             .select(*keys, "n", "mean", "stddev", "min", "max", *PERCENTILES,
                     "players", F.max("_bet").over(w).alias("game_total_bet")))
 
