@@ -67,33 +67,40 @@ def bracketed_quantiles(df: DataFrame, keys: Sequence[str], value: str, fraction
     stats = df.groupBy(*keys).agg(
         F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
         F.percentile_approx(v, probes, accuracy).alias("_br"), *extra)
+    # A small group is ranked whole, once for all fractions (bracket index -1).
     whole = F.col("_n") < F.lit(small)
     brackets = F.array(*[F.struct(
         F.lit(i).alias("i"),
-        F.when(whole | F.lit(q - margin <= 0.0), F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("lo"),
-        F.when(whole | F.lit(q + margin >= 1.0), F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("hi"),
-        ((F.col("_n") - 1).cast("double") * F.lit(q)).alias("pos")) for i, q in enumerate(qs)])
-    bounds = stats.where(F.col("_n") > 0).select(*keys, brackets.alias("_b"))
+        (F.col("_min") if q - margin <= 0.0 else F.col("_br")[2 * i]).alias("lo"),
+        (F.col("_max") if q + margin >= 1.0 else F.col("_br")[2 * i + 1]).alias("hi"))
+        for i, q in enumerate(qs)])
+    bounds = stats.where(F.col("_n") > 0).select(*keys, "_n", whole.alias("_whole"), brackets.alias("_b"))
     rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    # Per fraction: below the bracket -> (inside=False, NULL value); inside -> (True, value).
-    marks = F.transform("_b", lambda b: F.struct(
-        b["i"].alias("i"), b["pos"].alias("pos"), (F.col("_v") >= b["lo"]).alias("inside"),
+    # Per bracket: below it -> (inside=False, NULL value); inside -> (True, value); above -> dropped.
+    per_bracket = F.transform("_b", lambda b: F.struct(
+        b["i"].alias("i"), (F.col("_v") >= b["lo"]).alias("inside"),
         F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("v"), (F.col("_v") > b["hi"]).alias("above")))
+    shared = F.array(F.struct(F.lit(-1).alias("i"), F.lit(True).alias("inside"), F.col("_v").alias("v"),
+                              F.lit(False).alias("above")))
     tagged = (rows.join(bounds, keys, "inner")
-              .select(*keys, F.explode(marks).alias("_mark"))
+              .select(*keys, "_n", F.explode(F.when(F.col("_whole"), shared).otherwise(per_bracket))
+                      .alias("_mark"))
               .where(~F.col("_mark.above")))
-    counted = (tagged.groupBy(*keys, F.col("_mark.i").alias("_i"), F.col("_mark.pos").alias("_pos"),
+    counted = (tagged.groupBy(*keys, "_n", F.col("_mark.i").alias("_i"),
                               F.col("_mark.inside").alias("_in"), F.col("_mark.v").alias("_val"))
                .agg(F.count(F.lit(1)).alias("_c")))
     w = (Window.partitionBy(*keys, "_i").orderBy("_in", "_val")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counted.withColumn("_end", F.sum("_c").over(w)).where(F.col("_in"))
-    # The value at 0-based rank r is the first distinct value whose running count passes r.
-    picked = ranked.groupBy(*keys, "_i", "_pos").agg(
-        F.min(F.when(F.col("_end") > F.floor("_pos"), F.col("_val"))).alias("_a"),
-        F.min(F.when(F.col("_end") > F.ceil("_pos"), F.col("_val"))).alias("_z"))
-    value_at = F.col("_a") + (F.col("_pos") - F.floor("_pos")) * (F.col("_z") - F.col("_a"))
-    quantiles = (picked.groupBy(*keys)
-                 .agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(n) for i, n in enumerate(names)]))
+    aggs = []
+    for i, (name, q) in enumerate(zip(names, qs)):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(q)
+        mine = (F.col("_i") == i) | (F.col("_i") == -1)
+        # The value at 0-based rank r is the first distinct value whose running count passes r.
+        a = F.min(F.when(mine & (F.col("_end") > F.floor(pos)), F.col("_val")))
+        z = F.min(F.when(mine & (F.col("_end") > F.ceil(pos)), F.col("_val")))
+        frac = F.first(pos - F.floor(pos))
+        aggs.append((a + frac * (z - a)).alias(name))
+    quantiles = ranked.groupBy(*keys).agg(*aggs)
     extra_names = [c for c in stats.columns if c not in (*keys, "_n", "_min", "_max", "_br")]
     return stats.select(*keys, *extra_names).join(quantiles, keys, "left")
