@@ -292,8 +292,7 @@ def login_stay_crosstab(spark, source_dir, max_logins=3):
 
 
 def stay_spot_check(spark, source_dir, n=5):
-    ex = Extracts(spark, source_dir)
-    return quality.stay_spot_check(ex.cohort_daily, ex.cohort_days, n)
+    return quality.stay_spot_check(Extracts(spark, source_dir).cohort_daily, n)
 
 
 def retention_nonnull_preview(spark, source_dir, n=10):

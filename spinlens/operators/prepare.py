@@ -139,24 +139,30 @@ def fdr_records(days: DataFrame, censor: bool = True, window_days: int = 7) -> D
                     _gap(F.col("prev_date")).alias("gap_days")))
 
 
-def fdr_records_flagged(cohort_daily: DataFrame, cohort_days: DataFrame) -> DataFrame:
+def active_next_day(key=KEY) -> Column:
+    """True when the same player has any row on the next calendar day.
+
+    A range frame of exactly one day over the player's rows ordered by day
+    number, so repeated rows and rows on the same day never count.
+    """
+    w = Window.partitionBy(*key).orderBy(F.unix_date("play_date")).rangeBetween(1, 1)
+    return F.count(F.lit(1)).over(w) > 0
+
+
+def fdr_records_flagged(cohort_daily: DataFrame) -> DataFrame:
     """Rows flagged as first days by the upstream seven-day login count, labelled by next-day return.
 
-    The next-day check looks at every login day of the game, whatever its login
-    count. It is a left join to the distinct login days shifted back one day,
-    so repeated rows on the next day cannot multiply a record. The game's last
-    date is censored.
+    The next-day check looks at every row of the game, whatever its login
+    count, through a one-day range window over the player's rows, so repeated
+    rows are separate records and cannot multiply one. The game's last date is
+    censored.
     """
-    next_days = cohort_days.select("game_id", "player_id",
-                                   F.date_sub("play_date", 1).alias("play_date"),
-                                   F.lit(1).alias("_has_next"))
-    flagged = cohort_daily.where(F.col("login_count_d7") == 1)
-    out = with_last_date(flagged.join(next_days, ["game_id", "player_id", "play_date"], "left"),
-                         last_dates(cohort_daily))
+    rows = cohort_daily.withColumn("_has_next", active_next_day())
+    flagged = with_last_date(rows.where(F.col("login_count_d7") == 1), last_dates(cohort_daily))
     label = (F.when(F.col("play_date") == F.col("last_date"), F.lit(None))
-             .when(F.col("_has_next") == 1, F.lit(1)).otherwise(F.lit(0)).cast("int"))
-    return out.select("game_id", "player_id", "play_date", "domain", "spins", "rtp", "avg_bet",
-                      "stay", label.alias("label"))
+             .when(F.col("_has_next"), F.lit(1)).otherwise(F.lit(0)).cast("int"))
+    return flagged.select("game_id", "player_id", "play_date", "domain", "spins", "rtp", "avg_bet",
+                          "stay", label.alias("label"))
 
 
 def login_counts(cohort_daily: DataFrame, window_days: int = 7) -> DataFrame:

@@ -69,7 +69,7 @@ class Marts:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return prepare.fdr_records_flagged(self.ex.cohort_daily, self.ex.cohort_days)
+        return prepare.fdr_records_flagged(self.ex.cohort_daily)
 
     @cached_property
     def records(self) -> DataFrame:
