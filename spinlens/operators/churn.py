@@ -121,15 +121,27 @@ def churn_exit_type(cohort_daily: DataFrame, idle_days: int = 7,
                     pct("c.player_count", "_n", 2).alias("pct")))
 
 
-def churn_last_days(cohort_daily: DataFrame, n: int = 3, idle_days: int = 7) -> DataFrame:
-    """For each of a player's last n active days before the cutoff: rows, mean win ratio,
-    mean exit balance and share losing.
-
-    rank() keeps rows of one date together and lets repeated rows push later
-    ranks down; Spark limits the window per player to the top n.
+def churn_last_days(cohort_daily: DataFrame, n: int = 3, idle_days: int = 7,
+                    population: str = "pre_cutoff") -> DataFrame:
+    """For each of a player's last n active days: rows, mean win ratio, mean exit balance
+    and share losing.
+
+    population 'pre_cutoff' ranks every player's rows before the cutoff;
+    'churned' only those of churned players; 'active' all rows of players
+    active on or after the cutoff. rank() keeps rows of one date together and
+    lets repeated rows push later ranks down; Spark limits the window per
+    player to the top n.
     """
+    if population not in POPULATIONS:
+        raise ValueError(f"population must be one of {POPULATIONS}")
     rows = _with_cutoff(cohort_daily, churn_cutoffs(cohort_daily, idle_days))
-    rows = rows.where(F.col("play_date") < F.col("churn_cutoff"))
+    last = F.max("play_date").over(Window.partitionBy(*KEY))
+    if population == "pre_cutoff":
+        rows = rows.where(F.col("play_date") < F.col("churn_cutoff"))
+    elif population == "churned":
+        rows = rows.withColumn("_last", last).where(F.col("_last") < F.col("churn_cutoff"))
+    else:
+        rows = rows.withColumn("_last", last).where(F.col("_last") >= F.col("churn_cutoff"))
     w = Window.partitionBy(*KEY).orderBy(F.col("play_date").desc())
     ranked = rows.withColumn("day_rank", F.rank().over(w)).where(F.col("day_rank") <= n)
     return (ranked.groupBy("game_id", "day_rank")

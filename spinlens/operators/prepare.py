@@ -183,17 +183,24 @@ def login_counts(cohort_daily: DataFrame, window_days: int = 7) -> DataFrame:
         F.when(F.col("login_count") == F.col("upstream_login_count"), F.lit(1)).otherwise(F.lit(0)))
 
 
-def cohort_members(login_days: DataFrame, max_day: int = 30) -> DataFrame:
+def cohort_members(login_days: DataFrame, max_day: int = 30, anchor: str = "active") -> DataFrame:
     """Activity cohorts: every login day anchors a cohort with the offsets of later login days.
 
-    A bounded range window collects the login days within max_day after each
-    anchor, so each anchor emits at most max_day + 1 rows and no pair outside
-    the range is ever formed.
+    With anchor='first_seen' only each player's first login day anchors a
+    cohort (sign-up cohorts). A bounded range window collects the login days
+    within max_day after each anchor, so each anchor emits at most max_day + 1
+    rows and no pair outside the range is ever formed.
     """
+    if anchor not in ("active", "first_seen"):
+        raise ValueError("anchor must be 'active' or 'first_seen'")
     w = (Window.partitionBy(*KEY).orderBy(F.unix_date("play_date"))
          .rangeBetween(0, max_day))
+    first = F.min("play_date").over(Window.partitionBy(*KEY).orderBy("play_date"))
     later = login_days.select("game_id", "player_id", "play_date",
-                              F.collect_list("play_date").over(w).alias("_later"))
+                              F.collect_list("play_date").over(w).alias("_later"),
+                              (F.col("play_date") == first).alias("_is_first"))
+    if anchor == "first_seen":
+        later = later.where(F.col("_is_first"))
     return later.select(
         "game_id", "player_id", F.col("play_date").alias("cohort_day"),
         F.explode("_later").alias("_d"),

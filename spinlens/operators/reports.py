@@ -44,10 +44,17 @@ def _filtered(mart: DataFrame, game_id: str, domain: str | None, date_from, date
 
 
 def dau_series(dau: DataFrame, game_id: str, domain: str | None = None,
-               date_from=None, date_to=None) -> DataFrame:
-    """Active players per date and domain (one row per domain, not a total)."""
-    return (_filtered(dau, game_id, domain, date_from, date_to)
-            .groupBy("date", "domain").agg(F.sum("player_count").cast("bigint").alias("player_count"))
+               date_from=None, date_to=None, total: bool = False) -> DataFrame:
+    """Active players per date and domain (one row per domain, not a total).
+
+    With total=True the domains are summed per date; a player active in two
+    domains then counts twice, as the per-domain counts are added.
+    """
+    rows = _filtered(dau, game_id, domain, date_from, date_to)
+    if total:
+        return (rows.groupBy("date").agg(F.sum("player_count").cast("bigint").alias("player_count"))
+                .orderBy("date"))
+    return (rows.groupBy("date", "domain").agg(F.sum("player_count").cast("bigint").alias("player_count"))
             .orderBy("date", F.col("domain").asc_nulls_first()))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spinlens import schemas
 from spinlens.operators import activity
 from spinlens.sources.extracts import Extracts
-from spinlens.sources.sinks import is_committed, read_back, write_table
+from spinlens.sources.sinks import is_committed, read_back, upsert_rows, write_table
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,7 @@ def upsert_daily_marts(ex: Extracts, split, out_dir: str) -> DataFrame:
     touched = (rows.where(F.col("loaded_at") >= t)
                .select(F.col("play_date").alias("date"), "game_id", "domain").distinct())
     recomputed = cells_of(ex, rows.join(touched, _cell_match(rows, touched, "play_date"), "left_semi"))
-    kept = old.join(touched, _cell_match(old, touched), "left_anti")
-    write_table(kept.unionByName(recomputed), second_path, "parquet")
+    write_table(upsert_rows(old, recomputed, CELL_KEYS), second_path, "parquet")
     return read_back(spark, second_path, "parquet", CELLS)
 
 

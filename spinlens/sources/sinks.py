@@ -47,14 +47,27 @@ def read_back(spark: SparkSession, path: str, fmt: str, schema: T.StructType) ->
     return reader.format(fmt).load(path).select(*schema.names)
 
 
+def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def upsert_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert-or-replace: rows of new win on a key match; new must be unique on keys."""
-    return old.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+    """Insert-or-replace: rows of new win on a key match; new must be unique on keys.
+
+    Keys compare NULL-safely, so a NULL domain is a key like any other.
+    """
+    incoming = new.select(*keys)
+    return old.join(incoming, _same_key(old, incoming, keys), "left_anti").unionByName(new)
 
 
 def insert_missing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-or-ignore: rows of old win; rows of new are added only for new keys."""
-    return old.unionByName(new.join(old.select(*keys), list(keys), "left_anti"))
+    present = old.select(*keys)
+    return old.unionByName(new.join(present, _same_key(new, present, keys), "left_anti"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

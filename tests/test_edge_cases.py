@@ -177,3 +177,29 @@ def test_churn_report_for_unknown_game(spark, edge_dir):
     pcts = [e.pct for e in known.exit_types]
     assert pcts == sorted(pcts, reverse=True)
     assert [d.day_rank for d in known.last_days] == sorted(d.day_rank for d in known.last_days)
+
+
+def test_options_on_the_edge_extract(spark, edge_dir):
+    days = jobs.player_days(spark, edge_dir).select("game_id", "player_id", "play_date")
+    signup = prepare.cohort_members(days, anchor="first_seen")
+    assert signup.where(F.col("day_index") == 0).count() == 6
+    assert prepare.cohort_members(days).where(F.col("day_index") == 0).count() == days.count()
+    from spinlens.operators import churn, reports
+    from spinlens.sources.extracts import Extracts
+    cohort = Extracts(spark, edge_dir).cohort_daily
+    churned = {r.day_rank: r.n_players for r in churn.churn_last_days(cohort, population="churned").collect()}
+    assert churned == {1: 2, 2: 1}
+    active = {r.day_rank: r.n_players for r in churn.churn_last_days(cohort, population="active").collect()}
+    assert active[1] == 4
+    total = reports.dau_series(jobs.dau_daily_mart(spark, edge_dir), GAME, total=True).collect()
+    assert [r.player_count for r in total][:2] == [2, 1]
+
+
+def test_merges_treat_null_keys_as_keys(spark):
+    from spinlens.sources.sinks import insert_missing, upsert_rows
+    old = spark.createDataFrame([("a", None, 1), ("a", "x", 2)], "g string, d string, v int")
+    new = spark.createDataFrame([("a", None, 9), ("b", None, 3)], "g string, d string, v int")
+    up = sorted(upsert_rows(old, new, ["g", "d"]).collect(), key=lambda r: (r.g, r.d or "", r.v))
+    assert [(r.g, r.d, r.v) for r in up] == [("a", None, 9), ("a", "x", 2), ("b", None, 3)]
+    ins = sorted(insert_missing(old, new, ["g", "d"]).collect(), key=lambda r: (r.g, r.d or "", r.v))
+    assert [(r.g, r.d, r.v) for r in ins] == [("a", None, 1), ("a", "x", 2), ("b", None, 3)]
