@@ -9,6 +9,7 @@ from conftest import data_root
 from spinlens import jobs
 from spinlens.operators import (activity_sql, churn_sql, cohorts_sql, first_day_sql, prepare_sql,
                                 quality_sql, reports_sql, segments_sql)
+from spinlens.plans import incremental_sql, ingest_sql, marts_sql
 
 # (job, statement, ordered)
 CASES = {
@@ -73,6 +74,13 @@ CASES = {
     "source_dau_compare": (jobs.source_dau_compare, quality_sql.SOURCE_DAU_COMPARE, False),
     "source_retention_compare": (jobs.source_retention_compare, quality_sql.SOURCE_RETENTION_COMPARE, False),
     "retention_flag_accuracy": (jobs.retention_flag_accuracy, quality_sql.RETENTION_FLAG_ACCURACY, False),
+    "ingest_mode_stats": (jobs.ingest_mode_stats, ingest_sql.INGEST_MODE_STATS, False),
+    "ingest_player_daily": (jobs.ingest_player_daily, ingest_sql.INGEST_PLAYER_DAILY, False),
+    "ingest_cohort_base": (jobs.ingest_cohort_base, ingest_sql.INGEST_COHORT_BASE, False),
+    "upsert_daily_marts": (jobs.upsert_daily_marts, incremental_sql.UPSERT_DAILY_MARTS, False),
+    "first_day_rollforward": (jobs.first_day_rollforward, incremental_sql.FIRST_DAY_ROLLFORWARD, False),
+    "refresh_marts": (jobs.refresh_marts, marts_sql.REFRESH_MARTS, False),
+    "export_marts": (jobs.export_marts, marts_sql.EXPORT_MARTS, False),
 }
 
 
