@@ -17,15 +17,24 @@ from pyspark.sql import functions as F
 
 from spinlens import schemas
 from spinlens.functions import day_of, nan_to_null
+from spinlens.sources.sinks import path_exists
 
 WIDE = "wide"
 COHORT = "cohort"
 
 
+def extract_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where an extract lives: '<name>.parquet' (file or folder), else a folder '<name>'."""
+    base = f"{source_dir.rstrip('/')}/{name}"
+    if path_exists(spark, f"{base}.parquet") or not path_exists(spark, base):
+        return f"{base}.parquet"
+    return base
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One extract, as a file or a folder of Parquet files, under its declared schema."""
     schema = schemas.SOURCES[name]
-    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema).parquet(extract_path(spark, source_dir, name))
 
 
 def clean_doubles(df: DataFrame) -> DataFrame:

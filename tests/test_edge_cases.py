@@ -203,3 +203,13 @@ def test_merges_treat_null_keys_as_keys(spark):
     assert [(r.g, r.d, r.v) for r in up] == [("a", None, 9), ("a", "x", 2), ("b", None, 3)]
     ins = sorted(insert_missing(old, new, ["g", "d"]).collect(), key=lambda r: (r.g, r.d or "", r.v))
     assert [(r.g, r.d, r.v) for r in ins] == [("a", None, 1), ("a", "x", 2), ("b", None, 3)]
+
+
+def test_extract_folders_without_suffix(spark, tmp_path):
+    """A delivery may hold each extract as a folder named after it, partitioned by game."""
+    from fixtures import frames
+    for name, df in frames(spark).items():
+        df.write.partitionBy("game_id").parquet(f"{tmp_path}/{name}")
+    folder = str(tmp_path)
+    assert jobs.churn_overview_mart(spark, folder).first().total_players == 6
+    assert jobs.player_days(spark, folder).count() == 10
