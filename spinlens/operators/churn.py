@@ -61,6 +61,13 @@ def churn_overview(cohort_daily: DataFrame, idle_days: int = 7) -> DataFrame:
                     "churn_cutoff"))
 
 
+def _player_last_dates(rows: DataFrame) -> DataFrame:
+    """Per player: the latest date overall and the latest date before the cutoff (rows carry it)."""
+    return rows.groupBy(*KEY).agg(
+        F.max("play_date").alias("_last"),
+        F.max(F.when(F.col("play_date") < F.col("churn_cutoff"), F.col("play_date"))).alias("_last_pre"))
+
+
 def last_day_rows(cohort_daily: DataFrame, idle_days: int = 7,
                   populations=POPULATIONS) -> DataFrame:
     """As-of lookup of each player's rows on their last active day, for three populations.
@@ -68,16 +75,12 @@ def last_day_rows(cohort_daily: DataFrame, idle_days: int = 7,
     'pre_cutoff': rows on each player's latest date before the cutoff.
     'churned': the same rows for players whose last date is before the cutoff.
     'active': rows on the latest date of players active on or after the cutoff.
-    Ties on the date keep every row. One window over the player's rows gives
-    both the latest date overall and the latest date before the cutoff.
+    Ties on the date keep every row. The per-player dates are an aggregation
+    (combined map-side) joined back to the rows by player, so a player with
+    very many rows is split by the join instead of held in one task.
     """
-    w = Window.partitionBy(*KEY)
     rows = _with_cutoff(cohort_daily, churn_cutoffs(cohort_daily, idle_days))
-    rows = rows.select(
-        "*",
-        F.max("play_date").over(w).alias("_last"),
-        F.max(F.when(F.col("play_date") < F.col("churn_cutoff"), F.col("play_date"))).over(w)
-        .alias("_last_pre"))
+    rows = rows.join(_player_last_dates(rows), KEY, "inner")
     on_pre = F.col("play_date") == F.col("_last_pre")
     conds = {
         "pre_cutoff": on_pre,
@@ -128,27 +131,38 @@ def churn_last_days(cohort_daily: DataFrame, n: int = 3, idle_days: int = 7,
 
     population 'pre_cutoff' ranks every player's rows before the cutoff;
     'churned' only those of churned players; 'active' all rows of players
-    active on or after the cutoff. rank() keeps rows of one date together and
-    lets repeated rows push later ranks down; Spark limits the window per
-    player to the top n.
+    active on or after the cutoff. A day's rank is 1 + the player's rows on
+    later days, so rows of one date share a rank and repeated rows push later
+    ranks down. Rows are first summed per player and day (combined map-side),
+    and the rank runs over those day rows only.
     """
     if population not in POPULATIONS:
         raise ValueError(f"population must be one of {POPULATIONS}")
     rows = _with_cutoff(cohort_daily, churn_cutoffs(cohort_daily, idle_days))
-    last = F.max("play_date").over(Window.partitionBy(*KEY))
+    wr = F.col("win_ratio")
+    days = rows.groupBy(*KEY, "play_date", "churn_cutoff").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(wr).alias("_wr_sum"), F.count(wr).alias("_wr_n"),
+        F.sum("exit_balance").alias("_eb_sum"), F.count("exit_balance").alias("_eb_n"),
+        count_where(wr < 1).alias("_losing"))
+    player = Window.partitionBy(*KEY)
+    days = days.withColumn("_last", F.max("play_date").over(player))
     if population == "pre_cutoff":
-        rows = rows.where(F.col("play_date") < F.col("churn_cutoff"))
+        days = days.where(F.col("play_date") < F.col("churn_cutoff"))
     elif population == "churned":
-        rows = rows.withColumn("_last", last).where(F.col("_last") < F.col("churn_cutoff"))
+        days = days.where(F.col("_last") < F.col("churn_cutoff"))
     else:
-        rows = rows.withColumn("_last", last).where(F.col("_last") >= F.col("churn_cutoff"))
-    w = Window.partitionBy(*KEY).orderBy(F.col("play_date").desc())
-    ranked = rows.withColumn("day_rank", F.rank().over(w)).where(F.col("day_rank") <= n)
-    return (ranked.groupBy("game_id", "day_rank")
-            .agg(F.count(F.lit(1)).alias("n_players"),
-                 F.avg("win_ratio").alias("_wr"), F.avg("exit_balance").alias("_eb"),
-                 count_where(F.col("win_ratio") < 1).alias("_losing"))
-            .select("game_id", F.col("day_rank").cast("int").alias("day_rank"), "n_players",
+        days = days.where(F.col("_last") >= F.col("churn_cutoff"))
+    later = (Window.partitionBy(*KEY).orderBy(F.col("play_date").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = days.withColumn("day_rank", (F.coalesce(F.sum("_rows").over(later), F.lit(0)) + 1).cast("int"))
+    return (ranked.where(F.col("day_rank") <= n)
+            .groupBy("game_id", "day_rank")
+            .agg(F.sum("_rows").alias("n_players"),
+                 F.try_divide(F.sum("_wr_sum"), F.sum("_wr_n").cast("double")).alias("_wr"),
+                 F.try_divide(F.sum("_eb_sum"), F.sum("_eb_n").cast("double")).alias("_eb"),
+                 F.sum("_losing").alias("_losing"))
+            .select("game_id", "day_rank", F.col("n_players").cast("bigint").alias("n_players"),
                     round_half_up("_wr", 4).alias("avg_win_ratio"),
                     round_half_up("_eb", 2).alias("avg_exit_balance"),
                     pct("_losing", "n_players", 2).alias("pct_losing")))

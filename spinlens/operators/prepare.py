@@ -139,28 +139,32 @@ def fdr_records(days: DataFrame, censor: bool = True, window_days: int = 7) -> D
                     _gap(F.col("prev_date")).alias("gap_days")))
 
 
-def active_next_day(key=KEY) -> Column:
-    """True when the same player has any row on the next calendar day.
+def next_day_flags(login_days: DataFrame) -> DataFrame:
+    """For each distinct login day, whether the player logs in again the next calendar day.
 
-    A range frame of exactly one day over the player's rows ordered by day
-    number, so repeated rows and rows on the same day never count.
+    The window runs over distinct days, so a partition holds at most one row
+    per day of the extract, however many raw rows a player has.
     """
-    w = Window.partitionBy(*key).orderBy(F.unix_date("play_date")).rangeBetween(1, 1)
-    return F.count(F.lit(1)).over(w) > 0
+    w = Window.partitionBy(*KEY).orderBy("play_date")
+    return login_days.select("game_id", "player_id", "play_date",
+                             F.coalesce(F.lead("play_date").over(w) == F.date_add("play_date", 1),
+                                        F.lit(False)).alias("has_next"))
 
 
-def fdr_records_flagged(cohort_daily: DataFrame) -> DataFrame:
+def fdr_records_flagged(cohort_daily: DataFrame, cohort_days: DataFrame) -> DataFrame:
     """Rows flagged as first days by the upstream seven-day login count, labelled by next-day return.
 
-    The next-day check looks at every row of the game, whatever its login
-    count, through a one-day range window over the player's rows, so repeated
-    rows are separate records and cannot multiply one. The game's last date is
-    censored.
+    The next-day check looks at every login day of the game, whatever its login
+    count. The flags come from the distinct login days and are joined to the
+    flagged rows by key, so repeated rows are separate records and cannot
+    multiply one, and a player with very many rows is split by the join rather
+    than held in one window partition. The game's last date is censored.
     """
-    rows = cohort_daily.withColumn("_has_next", active_next_day())
-    flagged = with_last_date(rows.where(F.col("login_count_d7") == 1), last_dates(cohort_daily))
+    flagged = (cohort_daily.where(F.col("login_count_d7") == 1)
+               .join(next_day_flags(cohort_days), ["game_id", "player_id", "play_date"], "left"))
+    flagged = with_last_date(flagged, last_dates(cohort_daily))
     label = (F.when(F.col("play_date") == F.col("last_date"), F.lit(None))
-             .when(F.col("_has_next"), F.lit(1)).otherwise(F.lit(0)).cast("int"))
+             .when(F.col("has_next"), F.lit(1)).otherwise(F.lit(0)).cast("int"))
     return flagged.select("game_id", "player_id", "play_date", "domain", "spins", "rtp", "avg_bet",
                           "stay", label.alias("label"))
 
