@@ -80,34 +80,37 @@ def churn_report(overview: DataFrame, exit_types: DataFrame, last_days: DataFram
                  game_id: str) -> DataFrame:
     """One nested row: the churn overview, exit types by share, and the last-days trend.
 
-    An unknown game gives a NULL overview and two empty lists.
+    The game's mart rows (one overview, four exit types, up to three days) are
+    unioned and folded by one global aggregation, which always yields exactly
+    one row: an unknown game gives a NULL overview and two empty lists.
     """
-    spark = overview.sparkSession
-    anchor = spark.range(1).select(F.lit(game_id).alias("game_id"))
-    ov = (overview.where(F.col("game_id") == game_id)
-          .select("game_id", F.struct("total_players", "churned_players", "active_players", "churn_rate",
-                                      "churn_cutoff").alias("overview")))
+    ov_t = "struct<total_players:bigint,churned_players:bigint,active_players:bigint,churn_rate:double,churn_cutoff:date>"
+    ex_t = "struct<_k1:double,_k2:int,exit_type:string,label:string,player_count:bigint,pct:double>"
+    ld_t = "struct<day_rank:int,n_players:bigint,avg_win_ratio:double,avg_exit_balance:double,pct_losing:double>"
     class_order = F.when(F.col("exit_type") == EXIT_TYPES[0][0], 0)
     for i, (name, *_rest) in enumerate(EXIT_TYPES[1:], start=1):
         class_order = class_order.when(F.col("exit_type") == name, i)
-    ex = (exit_types.where(F.col("game_id") == game_id)
-          .groupBy("game_id")
-          .agg(F.sort_array(F.collect_list(F.struct(
-              (-F.col("pct")).alias("_k1"), class_order.alias("_k2"), "exit_type", "label",
-              "player_count", "pct"))).alias("_ex")))
-    ld = (last_days.where(F.col("game_id") == game_id)
-          .groupBy("game_id")
-          .agg(F.sort_array(F.collect_list(F.struct(
-              "day_rank", "n_players", "avg_win_ratio", "avg_exit_balance", "pct_losing"))).alias("_ld")))
-    ex_items = F.transform(F.coalesce("_ex", F.array()), lambda s: F.struct(
-        s["exit_type"].alias("exit_type"), s["label"].alias("label"),
-        s["player_count"].alias("player_count"), s["pct"].alias("pct")))
-    empty_ld = F.array().cast(
-        "array<struct<day_rank:int,n_players:bigint,avg_win_ratio:double,avg_exit_balance:double,"
-        "pct_losing:double>>")
-    return (anchor.join(ov, "game_id", "left").join(ex, "game_id", "left").join(ld, "game_id", "left")
-            .select("overview", ex_items.alias("exit_types"),
-                    F.coalesce(F.col("_ld"), empty_ld).alias("last_days")))
+    none = F.lit(None)
+    ov = overview.where(F.col("game_id") == game_id).select(
+        F.struct("total_players", "churned_players", "active_players", "churn_rate", "churn_cutoff")
+        .cast(ov_t).alias("_ov"), none.cast(ex_t).alias("_ex"), none.cast(ld_t).alias("_ld"))
+    ex = exit_types.where(F.col("game_id") == game_id).select(
+        none.cast(ov_t).alias("_ov"),
+        F.struct((-F.col("pct")).alias("_k1"), class_order.alias("_k2"), "exit_type", "label",
+                 "player_count", "pct").cast(ex_t).alias("_ex"),
+        none.cast(ld_t).alias("_ld"))
+    ld = last_days.where(F.col("game_id") == game_id).select(
+        none.cast(ov_t).alias("_ov"), none.cast(ex_t).alias("_ex"),
+        F.struct("day_rank", "n_players", "avg_win_ratio", "avg_exit_balance", "pct_losing")
+        .cast(ld_t).alias("_ld"))
+    folded = ov.unionByName(ex).unionByName(ld).agg(
+        F.max("_ov").alias("overview"),
+        F.sort_array(F.collect_list("_ex")).alias("_exits"),
+        F.sort_array(F.collect_list("_ld")).alias("last_days"))
+    exits = F.transform("_exits", lambda e: F.struct(
+        e["exit_type"].alias("exit_type"), e["label"].alias("label"),
+        e["player_count"].alias("player_count"), e["pct"].alias("pct")))
+    return folded.select("overview", exits.alias("exit_types"), "last_days")
 
 
 def cohort_report(matrix: DataFrame, game_id: str, max_day: int = 30) -> DataFrame:
