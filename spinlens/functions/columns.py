@@ -24,7 +24,11 @@ def round_half_up(col: str | Column, digits: int) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
-    return (F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    scaled = c.cast("double") * F.lit(scale)
+    # Beyond 2^52 a double holds no fractional digits, so rounding is the identity there;
+    # this also keeps floor's BIGINT result from overflowing on very large sums.
+    rounded = (F.floor(scaled + F.lit(0.5)) / F.lit(scale)).cast("double")
+    return F.when(F.abs(scaled) < F.lit(4503599627370496.0), rounded).otherwise(c.cast("double"))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

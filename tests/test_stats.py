@@ -61,6 +61,8 @@ def test_bins_are_closed_on_the_right(spark):
 
 
 def test_round_half_up(spark):
-    df = spark.createDataFrame([(0.125,), (2.675,), (33.335,), (None,)], "x double")
-    got = [r.y for r in df.select(round_half_up(F.col("x"), 2).alias("y")).collect()]
-    assert got[:2] == [0.13, 2.68] and got[3] is None
+    df = spark.createDataFrame([(0.125,), (2.675,), (33.335,), (None,), (3.0e18,), (-1.5e300,)], "x double")
+    got = [r.y for r in df.select(round_half_up(F.col("x"), 4).alias("y")).collect()]
+    assert got[3] is None and got[4] == 3.0e18 and got[5] == -1.5e300
+    two = [r.y for r in df.select(round_half_up(F.col("x"), 2).alias("y")).collect()]
+    assert two[:2] == [0.13, 2.68]
