@@ -83,7 +83,7 @@ def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int
     days_path, state_root, out_root = f"{root}/player_days", f"{root}/state", f"{root}/first_days"
     if not is_committed(spark, days_path):
         (player_days.select(*PLAYER_DAYS.names).write.mode("overwrite")
-         .partitionBy("play_date").parquet(days_path))
+         .option("partitionOverwriteMode", "static").partitionBy("play_date").parquet(days_path))
     days = read_back(spark, days_path, "parquet", PLAYER_DAYS)
     # The schedule: one step per distinct date, bounded by the extract's date span.
     dates = sorted(r[0] for r in days.select("play_date").distinct().collect())

@@ -1,11 +1,12 @@
 """Daily active players and betting cells kept current while wide-extract files land.
 
-Two stateful aggregations run over the same stream: one keeps per-cell sums
-and non-NULL counts of the measures, the other removes repeated
-(cell, player) pairs and counts the players left. Both keep their state in
-the checkpointed state store, so late rows update old cells and a restart
-continues where the last committed batch ended. Each batch's updated cells
-are written to a changelog; the current cells are the latest emission of each.
+Two queries run over the same stream. A stateful aggregation keeps per-cell
+sums and non-NULL counts of the measures in the checkpointed state store
+(combined map-side before its shuffle) and writes each batch's updated cells
+to a changelog. A second query keeps exact distinct player counts per cell
+with per-batch pair tables (see ``distinct``), so a player with a very large
+share of the rows is never gathered in one task. Late rows update old cells;
+a restart continues where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from spinlens import schemas
 from spinlens.functions import ratio
 from spinlens.streaming.changelog import changelog_sink, latest, run_available
+from spinlens.streaming.distinct import distinct_count_sink, distinct_counts
 from spinlens.streaming.sources import landing_stream, normal_stream_rows
 
 CELL = ["date", "game_id", "domain"]
 SUMS = schemas.schema_of(
     "date DATE, game_id STRING, domain STRING, rtp_sum DOUBLE, rtp_n BIGINT, total_bet DOUBLE, "
     "avg_bet_sum DOUBLE, avg_bet_n BIGINT, total_spins BIGINT")
-PLAYERS = schemas.schema_of("date DATE, game_id STRING, domain STRING, player_count BIGINT")
+CELL_SCHEMA = schemas.schema_of("date DATE, game_id STRING, domain STRING")
 CELLS = schemas.schema_of(
     "date DATE, game_id STRING, domain STRING, player_count BIGINT, avg_rtp DOUBLE, "
     "total_bet DOUBLE, avg_bet DOUBLE, total_spins BIGINT")
@@ -36,31 +38,28 @@ def cell_sums(rows: DataFrame) -> DataFrame:
         F.sum("spins").alias("total_spins"))
 
 
-def cell_players(rows: DataFrame) -> DataFrame:
-    return (rows.dropDuplicates([*CELL, "player_id"])
-            .groupBy(*CELL).agg(F.count(F.lit(1)).alias("player_count")))
-
-
 def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_dir: str,
           max_files_per_trigger: int | None = 1) -> list:
     """Start both aggregations with an available-now trigger; returns the running queries."""
     root = out_dir.rstrip("/")
     rows = normal_stream_rows(landing_stream(spark, landing_dir, "mode_stats", max_files_per_trigger),
                               game_sources)
-    queries = []
-    for name, agg in (("sums", cell_sums(rows)), ("players", cell_players(rows))):
-        queries.append(agg.writeStream.outputMode("update")
-                       .foreachBatch(changelog_sink(f"{root}/{name}"))
-                       .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-                       .trigger(availableNow=True).start())
-    return queries
+    sums = (cell_sums(rows).writeStream.outputMode("update")
+            .foreachBatch(changelog_sink(f"{root}/sums"))
+            .option("checkpointLocation", f"{root}/_checkpoints/sums")
+            .trigger(availableNow=True).start())
+    players = (rows.writeStream
+               .foreachBatch(distinct_count_sink(spark, f"{root}/players", CELL, "player_id"))
+               .option("checkpointLocation", f"{root}/_checkpoints/players")
+               .trigger(availableNow=True).start())
+    return [sums, players]
 
 
 def current_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current value of every cell: latest sums joined with latest player counts."""
     root = out_dir.rstrip("/")
     sums = latest(spark, f"{root}/sums", SUMS, CELL)
-    players = latest(spark, f"{root}/players", PLAYERS, CELL)
+    players = distinct_counts(spark, f"{root}/players", CELL_SCHEMA, "player_count")
     cond = [sums[c].eqNullSafe(players[c]) for c in CELL]
     j = sums.join(players, cond[0] & cond[1] & cond[2], "inner")
     return j.select(sums["date"], sums["game_id"], sums["domain"], "player_count",
