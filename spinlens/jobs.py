@@ -217,6 +217,10 @@ def active_day1(spark, source_dir):
     return cohorts.active_day1(m.player_days, m.ex.cohort_days)
 
 
+def weekly_cohort_retention(spark, source_dir):
+    return cohorts.weekly_cohort_retention(_marts(spark, source_dir).player_days)
+
+
 def retention_breakdown(spark, source_dir):
     return cohorts.retention_breakdown(_marts(spark, source_dir).player_days)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlens.functions import count_where, median, pct, ratio
@@ -125,3 +125,30 @@ def matrix_reconcile(rebuilt: DataFrame, delivered: DataFrame) -> DataFrame:
                          F.col("retention_rate").alias("delivered_rate"))
     return (r.join(d, ["game_id", "cohort_day", "day_index"], "full")
             .withColumn("size_diff", F.col("delivered_size") - F.col("rebuilt_size")))
+
+
+def weekly_cohort_retention(days: DataFrame, offsets=(7, 30)) -> DataFrame:
+    """Retention of players by the week (Monday) they were first seen, at fixed day offsets.
+
+    For each offset k a player counts as returned when active exactly k days
+    after the first day; players whose day k lies after the game's last date
+    cannot be observed and are left out of that offset's base. A one-day range
+    window over the player's days finds the return, so no self-join is needed.
+    """
+    w = Window.partitionBy("game_id", "player_id").orderBy(F.unix_date("play_date"))
+    base = days.select("game_id", "player_id", "play_date", *[
+        (F.count(F.lit(1)).over(w.rangeBetween(k, k)) > 0).alias(f"_back{k}") for k in offsets])
+    seq = day_sequence(base)
+    last = F.broadcast(days.groupBy("game_id").agg(F.max("play_date").alias("_last")))
+    firsts = seq.where(F.col("prev_date").isNull()).join(last, "game_id")
+    aggs = [F.count(F.lit(1)).alias("new_players")]
+    for k in offsets:
+        seen = F.date_add("play_date", k) <= F.col("_last")
+        aggs += [count_where(seen).alias(f"d{k}_observable"),
+                 count_where(seen & F.col(f"_back{k}")).alias(f"d{k}_returned")]
+    out = firsts.groupBy("game_id", F.date_trunc("week", "play_date").cast("date").alias("first_week")).agg(*aggs)
+    cols = ["game_id", "first_week", "new_players"]
+    for k in offsets:
+        cols += [f"d{k}_observable", f"d{k}_returned",
+                 pct(f"d{k}_returned", f"d{k}_observable", 1).alias(f"d{k}_pct")]
+    return out.select(*cols)

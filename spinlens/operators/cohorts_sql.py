@@ -72,3 +72,20 @@ SELECT COALESCE(r.game_id, m.game_id) AS game_id, COALESCE(r.cohort_day, m.cohor
        m.cohort_size - r.rebuilt_size AS size_diff
 FROM rebuilt r FULL JOIN matrix m
   ON r.game_id = m.game_id AND r.cohort_day = m.cohort_day AND r.day_index = m.day_index"""
+
+WEEKLY_COHORT_RETENTION = ctes("pdays", "game_last") + f""",
+f AS (SELECT game_id, player_id, MIN(play_date) AS first_date FROM pdays GROUP BY ALL),
+t AS (SELECT f.game_id, CAST(date_trunc('week', f.first_date) AS DATE) AS first_week,
+             f.first_date + 7 <= g.last_date AS s7, f.first_date + 30 <= g.last_date AS s30,
+             EXISTS (SELECT 1 FROM pdays p WHERE p.game_id = f.game_id AND p.player_id = f.player_id
+                     AND p.play_date = f.first_date + 7) AS b7,
+             EXISTS (SELECT 1 FROM pdays p WHERE p.game_id = f.game_id AND p.player_id = f.player_id
+                     AND p.play_date = f.first_date + 30) AS b30
+      FROM f JOIN game_last g USING (game_id)),
+a AS (SELECT game_id, first_week, COUNT(*) AS new_players,
+             COUNT(*) FILTER (WHERE s7) AS d7_observable, COUNT(*) FILTER (WHERE s7 AND b7) AS d7_returned,
+             COUNT(*) FILTER (WHERE s30) AS d30_observable, COUNT(*) FILTER (WHERE s30 AND b30) AS d30_returned
+      FROM t GROUP BY ALL)
+SELECT game_id, first_week, new_players, d7_observable, d7_returned, {pct('d7_returned', 'd7_observable', 1)} AS d7_pct,
+       d30_observable, d30_returned, {pct('d30_returned', 'd30_observable', 1)} AS d30_pct
+FROM a"""

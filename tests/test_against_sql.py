@@ -74,6 +74,7 @@ CASES = {
     "source_dau_compare": (jobs.source_dau_compare, quality_sql.SOURCE_DAU_COMPARE, False),
     "source_retention_compare": (jobs.source_retention_compare, quality_sql.SOURCE_RETENTION_COMPARE, False),
     "retention_flag_accuracy": (jobs.retention_flag_accuracy, quality_sql.RETENTION_FLAG_ACCURACY, False),
+    "weekly_cohort_retention": (jobs.weekly_cohort_retention, cohorts_sql.WEEKLY_COHORT_RETENTION, False),
     "ingest_mode_stats": (jobs.ingest_mode_stats, ingest_sql.INGEST_MODE_STATS, False),
     "ingest_player_daily": (jobs.ingest_player_daily, ingest_sql.INGEST_PLAYER_DAILY, False),
     "ingest_cohort_base": (jobs.ingest_cohort_base, ingest_sql.INGEST_COHORT_BASE, False),
