@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spinlens.functions import (GAP_BINS, RTP_BINS, SPIN_BINS, Bins, bracketed_quantiles, count_where,
                                 median, pct, round_half_up)
+from spinlens.operators.prepare import fdr_records
 from spinlens.sources.extracts import except_games
 
 
@@ -20,14 +21,16 @@ def outcome() -> F.Column:
     return F.when(F.col("label") == 1, F.lit("retained")).when(F.col("label") == 0, F.lit("not_retained"))
 
 
-def mart_records(flagged: DataFrame, gap_records: DataFrame, cohort_games: DataFrame) -> DataFrame:
+def mart_records(flagged: DataFrame, wide_days: DataFrame, cohort_games: DataFrame) -> DataFrame:
     """Records behind the first-day marts, labelled ones only.
 
     Games with an enabled cohort extract use the flagged rows; other games use
-    the censored gap records of the wide extract.
+    the censored gap records of the wide extract. The wide player-days are
+    restricted to those other games before the records are derived, so no
+    window work is spent on games whose records would be dropped.
     """
     cols = ["game_id", "player_id", "play_date", "spins", "rtp", "label"]
-    wide = except_games(gap_records, cohort_games).select(*cols)
+    wide = fdr_records(except_games(wide_days, cohort_games), censor=True).select(*cols)
     return flagged.select(*cols).unionByName(wide).where(F.col("label").isNotNull())
 
 

@@ -73,7 +73,7 @@ class Marts:
 
     @cached_property
     def records(self) -> DataFrame:
-        return first_day.mart_records(self.flagged, self.gap_records, self.ex.cohort_games)
+        return first_day.mart_records(self.flagged, self.player_days, self.ex.cohort_games)
 
     def dau_daily(self) -> DataFrame:
         return activity.dau_daily(self.cells)
