@@ -133,7 +133,12 @@ def refresh(ex: Extracts, out_dir: str, parallel: int = 4) -> DataFrame:
     def publish(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{root}/{name}"
         write_table(df, path, "parquet", partition_by="game_id")
-        n = read_back(ex.spark, path, "parquet", schemas.MARTS[name]).count()
+        back = read_back(ex.spark, path, "parquet", schemas.MARTS[name])
+        # One pass over the written mart counts its rows and its distinct keys.
+        n, keys = back.agg(F.count(F.lit(1)),
+                           F.count_distinct(F.struct(*schemas.MART_KEYS[name]))).first()
+        if n != keys:
+            raise ValueError(f"mart {name} has {n - keys} rows repeating a key {schemas.MART_KEYS[name]}")
         log.info("mart %s: %d rows", name, n)
         return name, n
 
