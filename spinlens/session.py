@@ -7,7 +7,6 @@ executors, so a lost executor never takes written results with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,27 +44,23 @@ def build_session(master: str | None = None, app_name: str = "spinlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written state, from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present. In local mode (tests, a laptop)
-    an unset value is filled with a fresh folder for this session.
+    On a cluster the setting must be present. On a single machine (tests, a
+    laptop) an unset value is replaced by a fresh folder for this session.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="spinlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
+    if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="spinlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job, under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/spinlens/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A new, empty folder for one run of a job, under the checkpoint root, on any file system."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/spinlens/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
