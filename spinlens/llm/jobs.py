@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spinlens.llm.curriculum import schedule, word_count
 from spinlens.llm.imatch import compare_with_edits
 from spinlens.llm.interpolated_lm import score_texts
+from spinlens.llm.packing import pack_documents
+from spinlens.llm.pseudonyms import pseudonymise
 from spinlens.llm.severity import grade_toxicity
 from spinlens.llm.shingle_join import similar_documents
+from spinlens.llm.store import stored
 from spinlens.llm.target_ratio import judge_quality
+from spinlens.llm.token_files import tokenized_documents
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,3 +47,26 @@ def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected severity, grade and verdict of all documents."""
     graded = grade_toxicity(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
     return graded.select("doc_id", "expected_severity", "severity_grade", "toxic")
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a weighted mix takes from each document, in order of first training position."""
+    docs = _table(spark, source_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    return schedule(sized).orderBy(F.get("positions", F.lit(0)), "doc_id").select(
+        "doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with personal data replaced, keyed by the environment variable PSEUDONYM_KEY."""
+    return pseudonymise(_table(spark, source_dir, "documents"), os.environ.get("PSEUDONYM_KEY", ""))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return pack_documents(_table(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start, length and checksum of each document in the token files, read back from them."""
+    return tokenized_documents(_table(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -36,6 +36,7 @@ from spinlens.llm.store import stored
 _LEVELS = 4
 _PAIRS_PER_BUCKET = 1_000_000
 _SHINGLES_PER_BLOCK = 2_000_000
+_PLACES = 1 << 20
 _PART_SCHEMA = "bucket int, part array<bigint>, node array<bigint>"
 
 
@@ -274,4 +275,9 @@ def _links(texts: DataFrame, profiles: DataFrame, groups: DataFrame, threshold:
         linked = ids != ids[label]
         return pa.table({"a": ids[linked], "b": ids[label][linked]})
 
-    return (texts.join(dealt, "doc_id").groupBy("work").applyInArrow(search, "a bigint, b bigint"))
+    # Most documents are in no group. A table of at most _PLACES hashes of the members' ids, small
+    # enough to broadcast, keeps nearly all of their texts out of the shuffle.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES)).alias("place")
+    likely = F.broadcast(dealt.select(place).distinct())
+    wanted = texts.select("*", place).join(likely, "place", "left_semi").drop("place")
+    return (wanted.join(dealt, "doc_id").groupBy("work").applyInArrow(search, "a bigint, b bigint"))
