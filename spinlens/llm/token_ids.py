@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 
 from spinlens.llm import words
 
-_MOST_KNOWN = 1_500_000
+_MOST_KNOWN = 1_000_000
+#: An encoded word takes far more memory than its ids while the tokenizer's own record of it exists.
+_AT_ONCE = 8192
 
 
 class WordTokenizer:
@@ -65,15 +67,19 @@ class WordTokenizer:
         missing[inside] = self.known[at[inside]] != distinct[inside]
         if not missing.any():
             return
-        raw = data.tobytes()
-        found = self.tokenizer.encode_batch_fast(
-            [raw[a:b].decode() for a, b in zip(start[missing].tolist(), end[missing].tolist())], add_special_tokens=False)
-        lists = [x.ids for x in found]
-        count = np.fromiter(map(len, lists), np.int64, len(lists))
-        total = int(count.sum())
+        spans = list(zip(start[missing].tolist(), end[missing].tolist()))
+        counts, ids = [], []
+        for k in range(0, len(spans), _AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(
+                [data[a:b].tobytes().decode() for a, b in spans[k:k + _AT_ONCE]], add_special_tokens=False)
+            lists = [x.ids for x in found]
+            counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            ids.append(np.fromiter((i for x in lists for i in x), np.uint32, int(counts[-1].sum())))
+        count, added = np.concatenate(counts), np.concatenate(ids)
+        total = len(added)
         if self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.used], np.zeros(max(total, self.used), np.uint32)])
-        self.ids[self.used:self.used + total] = np.fromiter((i for x in lists for i in x), np.uint32, total)
+            self.ids = np.concatenate([self.ids[:self.used], np.zeros(total + self.used // 2, np.uint32)])
+        self.ids[self.used:self.used + total] = added
         self.known = np.insert(self.known, at[missing], distinct[missing])
         self.start = np.insert(self.start, at[missing], self.used + np.cumsum(count) - count)
         self.count = np.insert(self.count, at[missing], count)
