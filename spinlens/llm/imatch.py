@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spinlens.llm import words
 
 #: One term in so many is in a lexicon of each level; a level has SLOTS lexicons.
-RATES = (2, 8, 32, 128, 512)
+RATES = (4, 16, 64, 256, 1024)
 SLOTS = 32
 
 
@@ -93,8 +93,11 @@ def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
             inside = lexicon[at] == terms
             terms = terms[inside] if inside.any() else terms
         draw = words.mix(terms[None, :] ^ seeds[:, None])
+        slot, term = np.nonzero(draw < np.uint64(2**64 // RATES[0]))
+        draw = draw[slot, term]
         for level, rate in enumerate(RATES):
-            slot, term = np.nonzero(draw < np.uint64(2**64 // rate))
+            inside = draw < np.uint64(2**64 // rate)
+            slot, term, draw = slot[inside], term[inside], draw[inside]
             if not len(slot):
                 break
             begins = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))

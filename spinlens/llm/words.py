@@ -43,22 +43,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A hash of the bytes of each span, A-Z read as a-z if lower. Spans are in order and don't overlap."""
-    out = np.zeros(len(starts), dtype=np.uint64)
+    full = ends > starts
+    if not full.all():
+        out = np.zeros(len(starts), dtype=np.uint64)
+        out[full] = hash_spans(data, starts[full], ends[full], lower)
+        return out
+    out = np.empty(len(starts), dtype=np.uint64)
     values = _BYTE_VALUE_LOWER if lower else _BYTE_VALUE
     first = 0
     while first < len(starts):
-        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _BLOCK, side="right")))
-        s, n = starts[first:last], ends[first:last] - starts[first:last]
-        full = np.flatnonzero(n)
-        s, n = s[full], n[full]
-        if len(s):
-            at = np.cumsum(n) - n
-            place = np.arange(int(n.sum())) - np.repeat(at, n)
-            source = place + np.repeat(s, n)
-            weight = _PLACE_VALUE[place & 4095]
-            if n.max() > 4096:
-                weight = weight * (place.astype(np.uint64) // np.uint64(4096) * np.uint64(2) + np.uint64(1))
-            out[first + full] = np.add.reduceat(values[data[source]] * weight, at)
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + _BLOCK, side="right")))
+        s, high = (starts[first:last] - low).astype(np.int32), int(ends[last - 1] - low)
+        place = np.arange(high, dtype=np.int32)
+        place -= np.repeat(s, np.diff(np.append(s, np.int32(high))))
+        weight = _PLACE_VALUE[place & 4095]
+        if high > 4096 and place.max() > 4095:
+            weight *= (place >> 12).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        weight *= values[data[low:low + high]]
+        # Sums from each start to its end, and from there to the next start; the latter are of no use.
+        bounds = np.empty(2 * len(s), np.int64)
+        bounds[::2], bounds[1::2] = s, ends[first:last] - low
+        out[first:last] = np.add.reduceat(np.append(weight, np.uint64(0)), bounds)[::2]
         first = last
     return mix(out)
 
