@@ -110,17 +110,16 @@ def spin_distribution(totals: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("measure") == "total_bet", F.col("value"))).alias("_bet")])
     # players and the game's total bet are per game: every measure has one row per player.
     w = Window.partitionBy("game_id")
-    return (stats.where(F.col("n") > 0)
-            .select(*keys, "n", "mean", "stddev", "min", "max", *PERCENTILES,
+    return (stats.select(*keys, "n", "mean", "stddev", "min", "max", *PERCENTILES,
                     "players", F.max("_bet").over(w).alias("game_total_bet")))
 
 
 def approx_spin_percentiles(totals: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles per game and measure; rank error at most n / accuracy."""
-    long = _measures_long(totals).where(F.col("value").isNotNull())
+    long = _measures_long(totals)
     qs = list(PERCENTILES.values())
     agg = (long.groupBy("game_id", "measure")
-           .agg(F.count(F.lit(1)).alias("n"),
+           .agg(F.count("value").alias("n"),
                 F.percentile_approx("value", qs, accuracy).alias("_p")))
     return agg.select("game_id", "measure", "n",
                       *[F.col("_p")[i].alias(name) for i, name in enumerate(PERCENTILES)])

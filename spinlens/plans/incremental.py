@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spinlens import schemas
 from spinlens.operators import activity
 from spinlens.sources.extracts import Extracts
-from spinlens.sources.sinks import is_committed, read_back, upsert_rows, write_table
+from spinlens.sources.sinks import committed_children, is_committed, read_back, upsert_rows, write_table
 
 log = logging.getLogger(__name__)
 
@@ -44,19 +44,22 @@ def cells_of(ex: Extracts, rows: DataFrame) -> DataFrame:
 
 
 def upsert_daily_marts(ex: Extracts, split, out_dir: str) -> DataFrame:
-    """Daily cells built from loads before split, then refreshed from loads at or after it.
+    """Daily cells of the newest earlier run, refreshed from loads at or after split.
 
-    The second run recomputes every (date, game, domain) cell a new row
+    Without an earlier run in out_dir, one is built from loads before split. The refresh recomputes every (date, game, domain) cell a new row
     touches, from all rows of that cell, and replaces just those cells
     (insert-or-replace); untouched cells stay as written by the first run.
     """
     spark = ex.spark
     t = F.lit(dt.datetime.fromisoformat(split) if isinstance(split, str) else split).cast("timestamp_ntz")
     rows = ex.normal_rows
-    first_path, second_path = f"{out_dir.rstrip('/')}/run1", f"{out_dir.rstrip('/')}/run2"
-    if not is_committed(spark, first_path):
-        write_table(cells_of(ex, rows.where(F.col("loaded_at") < t)), first_path, "parquet")
-    old = read_back(spark, first_path, "parquet", CELLS)
+    root = out_dir.rstrip("/")
+    done = [int(n.removeprefix("run")) for n in committed_children(spark, root, "run")]
+    if not done:
+        write_table(cells_of(ex, rows.where(F.col("loaded_at") < t)), f"{root}/run1", "parquet")
+    newest = max(done, default=1)
+    second_path = f"{root}/run{newest + 1}"
+    old = read_back(spark, f"{root}/run{newest}", "parquet", CELLS)
     touched = (rows.where(F.col("loaded_at") >= t)
                .select(F.col("play_date").alias("date"), "game_id", "domain").distinct())
     recomputed = cells_of(ex, rows.join(touched, _cell_match(rows, touched, "play_date"), "left_semi"))

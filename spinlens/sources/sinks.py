@@ -21,7 +21,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: st
     """
     writer = df
     if partition_by:
-        writer = writer.repartition(partition_by)
+        # Gathers each value's rows into few files, but splits a value too large for one task.
+        writer = writer.hint("rebalance", partition_by)
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", replace)
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -3,11 +3,8 @@
 A row is late when it is loaded at or after midnight of its date + 4 days,
 more than three days after its day ended. Late rows are set aside, with all
 their columns, in a side table and counted per cell; they never change a
-cell's player count. On-time rows are reduced to (cell, player) pairs by a
-watermarked aggregation, combined map-side; each batch's updated pairs go to a
-changelog, and a cell's count is its distinct players there. A cell is final
-once the event-time watermark passes its lateness limit, and its state is
-then dropped.
+cell's player count. On-time players are counted exactly per cell across
+micro-batches (see ``distinct``).
 """
 
 from __future__ import annotations
@@ -16,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlens import schemas
-from spinlens.streaming.changelog import changelog_sink, read_changelog, run_available
+from spinlens.streaming.changelog import run_available
+from spinlens.streaming.distinct import distinct_count_sink, distinct_counts
 from spinlens.streaming.sources import landing_stream, normal_stream_rows
 
 CELL = ["date", "game_id", "domain"]
 LATE_DAYS = 4
-PLAYERS = schemas.schema_of("date DATE, game_id STRING, domain STRING, player_id BIGINT")
+CELL_SCHEMA = schemas.schema_of("date DATE, game_id STRING, domain STRING")
 LATE = schemas.schema_of(
     "game_id STRING, player_id BIGINT, date DATE, stat_time TIMESTAMP_NTZ, domain STRING, mode STRING, "
     "spins BIGINT, total_bet DOUBLE, avg_bet DOUBLE, rtp DOUBLE, loaded_at TIMESTAMP_NTZ")
@@ -37,18 +35,14 @@ def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_di
     rows = normal_stream_rows(landing_stream(spark, landing_dir, "mode_stats", max_files_per_trigger),
                               game_sources)
     late = rows.where(is_late(limit_days))
-    # One state entry per (cell, player), combined map-side; the watermark drops a cell's
-    # entries once its lateness limit has passed, which finalises the cell.
-    on_time = (rows.where(~is_late(limit_days))
-               .withColumn("day_ts", F.col("date").cast("timestamp"))
-               .withWatermark("day_ts", f"{limit_days} days")
-               .groupBy("day_ts", "game_id", "domain", "player_id").agg(F.count(F.lit(1)).alias("_rows"))
-               .select(F.to_date("day_ts").alias("date"), "game_id", "domain", "player_id"))
+    # The rule compares a row's own load time with its day, so a row dated far ahead can't
+    # make later rows late, as a watermark over the whole stream would.
+    on_time = rows.where(~is_late(limit_days))
     q_late = (late.writeStream.format("parquet").option("path", f"{root}/late_rows")
               .option("checkpointLocation", f"{root}/_checkpoints/late_rows")
               .trigger(availableNow=True).start())
-    q_counts = (on_time.writeStream.outputMode("update")
-                .foreachBatch(changelog_sink(f"{root}/counts"))
+    q_counts = (on_time.writeStream
+                .foreachBatch(distinct_count_sink(spark, f"{root}/players", CELL, "player_id"))
                 .option("checkpointLocation", f"{root}/_checkpoints/counts")
                 .trigger(availableNow=True).start())
     return [q_late, q_counts]
@@ -57,9 +51,7 @@ def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_di
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per cell: distinct on-time players (0 when only late rows) and the number of late rows."""
     root = out_dir.rstrip("/")
-    # Each emission names a (cell, player) seen on time; distinct players per cell over all batches.
-    counts = (read_changelog(spark, f"{root}/counts", PLAYERS)
-              .groupBy(*CELL).agg(F.countDistinct("player_id").alias("player_count")))
+    counts = distinct_counts(spark, f"{root}/players", CELL_SCHEMA, "player_count")
     late = (spark.read.schema(LATE).parquet(f"{root}/late_rows")
             .groupBy(*CELL).agg(F.count(F.lit(1)).alias("late_rows")))
     cond = (counts["date"] == late["date"]) & (counts["game_id"] == late["game_id"]) & \

@@ -33,7 +33,8 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 def landing_stream(spark: SparkSession, landing_dir: str, table: str,
                    max_files_per_trigger: int | None = 1) -> DataFrame:
     use_disk_backed_state(spark)
-    reader = spark.readStream.schema(schemas.SOURCES[table])
+    # Files may land in any order; by default those much older than the newest are skipped.
+    reader = spark.readStream.schema(schemas.SOURCES[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
