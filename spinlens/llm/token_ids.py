@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from spinlens.llm import words
 
-_MOST_KNOWN = 1_000_000
+_MOST_KNOWN = 1_500_000
 #: An encoded word takes far more memory than its ids while the tokenizer's own record of it exists.
-_AT_ONCE = 8192
+_AT_ONCE = 32768
 
 
 class WordTokenizer:
