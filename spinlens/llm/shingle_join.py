@@ -4,11 +4,12 @@ Two documents are linked when the Jaccard similarity of their sets of word
 n-grams reaches a threshold. Finding all links takes three steps, none of
 which misses one:
 
-1. Sets that are close enough can differ in few shingles only. Each set is cut
-   by hash into one part more than that, so two close sets agree on a whole
-   part. Parts are matched by hash; each task sends a part once, however many
-   of its documents hold it.
-2. Sets that agree on a part, directly or through others, form a candidate
+1. Two close sets share so many shingles that, in any common order of all
+   shingles, the first few of each set have one in common. Shingles are ordered
+   by how many documents use them, the rarest first, so passages that many
+   documents share seldom count. These first shingles are matched; each task
+   sends a shingle once, however many of its documents hold it.
+2. Sets that share such a shingle, directly or through others, form a candidate
    group. Groups are small; a very large one is cut into blocks and every pair
    of blocks is searched.
 3. Within a group, a T-occurrence search finds the sets that share enough
@@ -33,11 +34,13 @@ from spinlens.llm import words
 from spinlens.llm.components import connected_components
 from spinlens.llm.store import stored
 
-_LEVELS = 4
 _PAIRS_PER_BUCKET = 1_000_000
 _SHINGLES_PER_BLOCK = 2_000_000
 _PLACES = 1 << 20
-_PART_SCHEMA = "bucket int, part array<bigint>, node array<bigint>"
+#: Shingles are counted by the first 20 bits of their hash, in ranges of so many counters.
+_RANGE = 1 << 12
+_PAIR_SCHEMA = "bucket int, shingle array<bigint>, node array<bigint>"
+_PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, node bigint, place int, counts array<int>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,76 +68,58 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
     return keys, starts, words.mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
 
 
-def size_classes(threshold: float, largest: int) -> np.ndarray:
-    """Lower bounds of size classes such that close sets are in the same class or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(math.floor(bounds[-1] / threshold) + 1)
-    bounds.append(math.floor(bounds[-1] / threshold) + 1)
-    return np.array(bounds)
+def _counter(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(44)).astype(np.int64)
 
 
-def set_parts(keys: np.ndarray, starts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set and the index of the set of each.
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of one range of counters."""
+    total = np.zeros(_RANGE, np.int64)
+    for batch in batches:
+        total += batch.column("counts").flatten().to_numpy().reshape(-1, _RANGE).sum(axis=0)
+        place = batch.column("place")[:1]
+    yield pa.RecordBatch.from_arrays([place, pa.array([total])], ["place", "counts"])
 
-    A set takes part in the scheme of its own size class and in that of the
-    class below, so that any two close sets meet in one scheme. Parts of at
-    most one shingle would match by chance; they are left out, and the sets
-    that have such a part are cut again by another hash. Two close sets that
-    agree only on such parts both do so and meet there. The last cut keeps
-    every part.
+
+def frequency_levels(tallies: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each counter are, in steps of the square root of two."""
+    summed = tallies.groupBy("place").applyInArrow(_add_up, "place int, counts array<bigint>").toArrow()
+    total = np.zeros(_PLACES, np.int64)
+    for place, counts in zip(summed.column("place").to_pylist(), summed.column("counts")):
+        total[place * _RANGE:(place + 1) * _RANGE] = counts.values.to_numpy()
+    return np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+
+
+def first_shingles(keys: np.ndarray, starts: np.ndarray, levels: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, one of which any close set has among its own, and the set of each.
+
+    A close set shares at least threshold * n of a set's n shingles. Were the
+    first common one not among the first n - ceil(threshold * n) + 1, fewer
+    than that would be left.
     """
+    sets = words.owner(starts)
+    order = np.lexsort((words.mix(keys), levels[_counter(keys)], sets))
     sizes = np.diff(starts)
-    bounds = size_classes(threshold, int(sizes.max(initial=1)))
-    own_class = np.searchsorted(bounds, sizes, side="right") - 1
-    out_part, out_set = [], []
-    for below in (0, 1):
-        scheme = own_class - below
-        largest = bounds[np.maximum(scheme, 0) + 1] - 1
-        parts = np.floor(largest * (1 - threshold) / threshold + 1e-9).astype(np.int64) + 1
-        rows = np.flatnonzero((sizes > 0) & (scheme >= 0) & (parts > 1))
-        for level in range(_LEVELS):
-            if not len(rows):
-                break
-            count, n = parts[rows], sizes[rows]
-            base = np.cumsum(count) - count
-            source = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[rows], n)
-            seed = np.uint64(0x9E3779B97F4A7C15 * (level + 1) % 2**64)
-            h = words.mix(keys[source] ^ seed)
-            slot = ((h >> np.uint64(32)) * np.repeat(count, n).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            slot += np.repeat(base, n)
-            order = np.argsort(slot)
-            held = np.bincount(slot, minlength=int(count.sum()))
-            sums = np.append(np.uint64(0), np.cumsum(words.mix(h + seed)[order], dtype=np.uint64))
-            edge = np.append(0, np.cumsum(held))
-            place = np.arange(len(held)) - np.repeat(base, count)
-            salt = (np.repeat(scheme[rows], count) * _LEVELS + level) * (1 << 32) + place
-            part = words.mix((sums[edge[1:]] - sums[edge[:-1]]) ^ words.mix(salt.astype(np.uint64)))
-            thin = held <= 1
-            keep = ~thin if level < _LEVELS - 1 else np.ones(len(held), dtype=bool)
-            out_part.append(part[keep])
-            out_set.append(np.repeat(rows, count)[keep])
-            rows = rows[np.add.reduceat(thin, base) > 0]
-    if not out_part:
-        return keys[:0].view(np.int64), starts[:0]
-    return np.concatenate(out_part).view(np.int64), np.concatenate(out_set)
-
-
-def _stars(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each part once with its least node, and an edge from every other node of the part to that one."""
-    order = np.lexsort((node, part))
-    part, node = part[order], node[order]
-    new = np.append(True, part[1:] != part[:-1])[:len(part)]
-    least = node[np.flatnonzero(new)][np.cumsum(new) - 1] if len(part) else node
+    wanted = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+    first = np.arange(len(keys)) - starts[sets] < wanted[sets]
+    return keys[order][first].view(np.int64), sets[first]
+
+
+def _stars(shingle: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each shingle once with its least node, and an edge from every other node that holds it to that one."""
+    order = np.lexsort((node, shingle))
+    shingle, node = shingle[order], node[order]
+    new = np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)]
+    least = node[np.flatnonzero(new)][np.cumsum(new) - 1] if len(shingle) else node
     other = node != least
     pairs = np.unique(np.stack([node[other], least[other]]), axis=1)
-    return part[new], node[new], pairs[0], pairs[1]
+    return shingle[new], node[new], pairs[0], pairs[1]
 
 
-def _dealt(part: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Parts in rows by bucket; edges found on the way go to buckets of their own, below zero."""
-    part, node, a, b = _stars(part, node)
-    for keys, values, sign in ((part, node, 1), (a, b, -1)):
+def _dealt(shingle: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Shingles in rows by bucket; edges found on the way go to buckets of their own, below zero."""
+    shingle, node, a, b = _stars(shingle, node)
+    for keys, values, sign in ((shingle, node, 1), (a, b, -1)):
         bucket = (words.mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -144,7 +129,7 @@ def _dealt(part: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.Reco
             number = full if sign > 0 else -1 - full
             yield pa.RecordBatch.from_arrays(
                 [pa.array(number, pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(keys[order])),
-                 pa.ListArray.from_arrays(offsets, pa.array(values[order]))], ["bucket", "part", "node"])
+                 pa.ListArray.from_arrays(offsets, pa.array(values[order]))], ["bucket", "shingle", "node"])
 
 
 def _search(query: int, lists: list[np.ndarray], length: np.ndarray, start: np.ndarray, posting: np.ndarray,
@@ -212,25 +197,35 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
     rows without a doc_id keep an empty component_id. Repeated rows are kept.
     """
     def profile(batches):
+        total = np.zeros(_PLACES, np.int64)
         for batch in words.small_batches(batches, "text"):
-            _, starts, ids = shingle_sets(batch.column("text"), shingle)
+            keys, starts, ids = shingle_sets(batch.column("text"), shingle)
+            total += np.bincount(_counter(keys), minlength=_PLACES)
             size = np.diff(starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), pa.array(ids, mask=size == 0)],
-                ["doc_id", "n_shingles", "node"])
+                [batch.column("doc_id"), pa.array(size), pa.array(ids, mask=size == 0),
+                 pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.list_(pa.int32()))], names)
+        ranges = total.reshape(-1, _RANGE)
+        for place in np.flatnonzero(ranges.any(axis=1)):
+            none = pa.nulls(1, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [none, none, none, pa.array([place], pa.int32()), pa.array([ranges[place]], pa.list_(pa.int32()))], names)
 
+    names = ["doc_id", "n_shingles", "node", "place", "counts"]
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = stored(texts.mapInArrow(profile, "doc_id bigint, n_shingles bigint, node bigint"), "shingle-profiles")
+    counted = stored(texts.mapInArrow(profile, _PROFILE_SCHEMA), "shingle-profiles")
+    profiles = counted.where("place is null").select("doc_id", "n_shingles", "node")
+    levels = frequency_levels(counted.where("place is not null").select("place", "counts"))
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, math.ceil(total * 2 * (1 - threshold) * 1.3 / _PAIRS_PER_BUCKET))
+    buckets = max(1, math.ceil(total * (1 - threshold) / _PAIRS_PER_BUCKET))
 
-    def parts(batches):
+    def rare(batches):
         held, waiting = [], 0
         for batch in words.small_batches(batches, "text"):
             keys, starts, ids = shingle_sets(batch.column("text"), shingle)
-            part, owner = set_parts(keys, starts, threshold)
-            held.append((part, ids[owner]))
-            waiting += len(part)
+            first, owner = first_shingles(keys, starts, levels, threshold)
+            held.append((first, ids[owner]))
+            waiting += len(first)
             if waiting > 2 * _PAIRS_PER_BUCKET:
                 yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
                 held, waiting = [], 0
@@ -238,11 +233,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
             yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
 
     def match(table: pa.Table) -> pa.Table:
-        part, node = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("part", "node"))
-        a, b = _stars(part, node)[2:] if table.column("bucket")[0].as_py() >= 0 else (part, node)
+        first, node = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("shingle", "node"))
+        a, b = _stars(first, node)[2:] if table.column("bucket")[0].as_py() >= 0 else (first, node)
         return pa.table({"a": a, "b": b})
 
-    candidates = (texts.mapInArrow(parts, _PART_SCHEMA).groupBy("bucket").applyInArrow(match, "a bigint, b bigint"))
+    candidates = (texts.mapInArrow(rare, _PAIR_SCHEMA).groupBy("bucket").applyInArrow(match, "a bigint, b bigint"))
     groups = connected_components(candidates)
     links = _links(texts, profiles, groups, threshold, shingle)
     classes = connected_components(links)
