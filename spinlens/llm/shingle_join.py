@@ -7,8 +7,9 @@ which misses one:
 1. Two close sets share so many shingles that, in any common order of all
    shingles, the first few of each set have one in common. Shingles are ordered
    by how many documents use them, the rarest first, so passages that many
-   documents share seldom count. These first shingles are matched; each task
-   sends a shingle once, however many of its documents hold it.
+   documents share seldom count. These first shingles are matched between sets
+   of similar size; each task sends a shingle and size once, however many of
+   its documents hold it.
 2. Sets that share such a shingle, directly or through others, form a candidate
    group. Groups are small; a very large one is cut into blocks and every pair
    of blocks is searched.
@@ -37,10 +38,12 @@ from spinlens.llm.store import stored
 _PAIRS_PER_BUCKET = 1_000_000
 _SHINGLES_PER_BLOCK = 2_000_000
 _PLACES = 1 << 20
-#: Shingles are counted by the first 20 bits of their hash, in ranges of so many counters.
-_RANGE = 1 << 12
-_PAIR_SCHEMA = "bucket int, shingle array<bigint>, node array<bigint>"
-_PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, node bigint, place int, counts array<int>"
+#: Shingles are counted by the first bits of their hash, in ranges of so many counters.
+_COUNTER_BITS, _RANGE = 23, 1 << 16
+#: Sizes of sets are compared in steps of this part of the largest ratio that two close sets can have.
+_SIZE_STEPS = 8
+_PAIR_SCHEMA = "bucket int, shingle array<bigint>, size array<smallint>, node array<bigint>"
+_PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, node bigint, place int, counts binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,25 +72,27 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _counter(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(44)).astype(np.int64)
+    return (keys >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of one range of counters."""
+def _frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the tallies of one range of counters and give each counter's level."""
     total = np.zeros(_RANGE, np.int64)
     for batch in batches:
-        total += batch.column("counts").flatten().to_numpy().reshape(-1, _RANGE).sum(axis=0)
+        for counts in batch.column("counts"):
+            total += np.frombuffer(pa.decompress(counts.as_buffer(), 4 * _RANGE, "zstd"), np.int32)
         place = batch.column("place")[:1]
-    yield pa.RecordBatch.from_arrays([place, pa.array([total])], ["place", "counts"])
+    levels = np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+    yield pa.RecordBatch.from_arrays([place, pa.array([levels.tobytes()], pa.binary())], ["place", "levels"])
 
 
 def frequency_levels(tallies: DataFrame) -> np.ndarray:
     """How frequent the shingles of each counter are, in steps of the square root of two."""
-    summed = tallies.groupBy("place").applyInArrow(_add_up, "place int, counts array<bigint>").toArrow()
-    total = np.zeros(_PLACES, np.int64)
-    for place, counts in zip(summed.column("place").to_pylist(), summed.column("counts")):
-        total[place * _RANGE:(place + 1) * _RANGE] = counts.values.to_numpy()
-    return np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+    found = tallies.groupBy("place").applyInArrow(_frequency, "place int, levels binary").toArrow()
+    levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
+    for place, part in zip(found.column("place").to_pylist(), found.column("levels").to_pylist()):
+        levels[place * _RANGE:(place + 1) * _RANGE] = np.frombuffer(part, np.uint8)
+    return levels
 
 
 def first_shingles(keys: np.ndarray, starts: np.ndarray, levels: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -105,21 +110,32 @@ def first_shingles(keys: np.ndarray, starts: np.ndarray, levels: np.ndarray, thr
     return keys[order][first].view(np.int64), sets[first]
 
 
-def _stars(shingle: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each shingle once with its least node, and an edge from every other node that holds it to that one."""
-    order = np.lexsort((node, shingle))
-    shingle, node = shingle[order], node[order]
-    new = np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)]
+def _stars(shingle: np.ndarray, size: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each shingle and size once with its least node, and an edge from every other node of the two to that one."""
+    order = np.lexsort((node, size, shingle))
+    shingle, size, node = shingle[order], size[order], node[order]
+    new = np.append(True, (shingle[1:] != shingle[:-1]) | (size[1:] != size[:-1]))[:len(shingle)]
     least = node[np.flatnonzero(new)][np.cumsum(new) - 1] if len(shingle) else node
     other = node != least
     pairs = np.unique(np.stack([node[other], least[other]]), axis=1)
-    return shingle[new], node[new], pairs[0], pairs[1]
+    return shingle[new], size[new], node[new], pairs[0], pairs[1]
 
 
-def _dealt(shingle: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _matched(shingle: np.ndarray, size: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect all sets with a common shingle whose sizes are close enough.
+
+    Only neighbours in order of size are compared: whatever lies between two
+    close sizes is close to both. One step more is allowed for rounding.
+    """
+    shingle, size, node, a, b = _stars(shingle, size, node)
+    near = (shingle[1:] == shingle[:-1]) & (size[1:] - size[:-1] <= _SIZE_STEPS + 1)
+    return np.append(a, node[1:][near]), np.append(b, node[:-1][near])
+
+
+def _dealt(shingle: np.ndarray, size: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Shingles in rows by bucket; edges found on the way go to buckets of their own, below zero."""
-    shingle, node, a, b = _stars(shingle, node)
-    for keys, values, sign in ((shingle, node, 1), (a, b, -1)):
+    shingle, size, node, a, b = _stars(shingle, size, node)
+    for keys, sizes, values, sign in ((shingle, size, node, 1), (a, np.zeros(len(a), np.int16), b, -1)):
         bucket = (words.mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -128,8 +144,8 @@ def _dealt(shingle: np.ndarray, node: np.ndarray, buckets: int) -> Iterator[pa.R
             offsets = pa.array(np.append(edge[full], edge[-1]), pa.int32())
             number = full if sign > 0 else -1 - full
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number, pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(keys[order])),
-                 pa.ListArray.from_arrays(offsets, pa.array(values[order]))], ["bucket", "shingle", "node"])
+                [pa.array(number, pa.int32()), *(pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (keys, sizes, values))],
+                ["bucket", "shingle", "size", "node"])
 
 
 def _search(query: int, lists: list[np.ndarray], length: np.ndarray, start: np.ndarray, posting: np.ndarray,
@@ -197,19 +213,20 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
     rows without a doc_id keep an empty component_id. Repeated rows are kept.
     """
     def profile(batches):
-        total = np.zeros(_PLACES, np.int64)
+        total = np.zeros(1 << _COUNTER_BITS, np.int32)
         for batch in words.small_batches(batches, "text"):
             keys, starts, ids = shingle_sets(batch.column("text"), shingle)
-            total += np.bincount(_counter(keys), minlength=_PLACES)
+            np.add.at(total, _counter(keys), 1)
             size = np.diff(starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size), pa.array(ids, mask=size == 0),
-                 pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.list_(pa.int32()))], names)
+                 pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())], names)
         ranges = total.reshape(-1, _RANGE)
         for place in np.flatnonzero(ranges.any(axis=1)):
             none = pa.nulls(1, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array([place], pa.int32()), pa.array([ranges[place]], pa.list_(pa.int32()))], names)
+                [none, none, none, pa.array([place], pa.int32()),
+                 pa.array([pa.compress(ranges[place].tobytes(), "zstd", asbytes=True)], pa.binary())], names)
 
     names = ["doc_id", "n_shingles", "node", "place", "counts"]
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -224,7 +241,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
         for batch in words.small_batches(batches, "text"):
             keys, starts, ids = shingle_sets(batch.column("text"), shingle)
             first, owner = first_shingles(keys, starts, levels, threshold)
-            held.append((first, ids[owner]))
+            size = np.log(np.maximum(np.diff(starts), 1)) / -math.log(min(threshold, 0.99)) * _SIZE_STEPS
+            held.append((first, size.astype(np.int16)[owner], ids[owner]))
             waiting += len(first)
             if waiting > 2 * _PAIRS_PER_BUCKET:
                 yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
@@ -233,8 +251,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
             yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
 
     def match(table: pa.Table) -> pa.Table:
-        first, node = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("shingle", "node"))
-        a, b = _stars(first, node)[2:] if table.column("bucket")[0].as_py() >= 0 else (first, node)
+        first, size, node = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("shingle", "size", "node"))
+        a, b = _matched(first, size, node) if table.column("bucket")[0].as_py() >= 0 else (first, node)
         return pa.table({"a": a, "b": b})
 
     candidates = (texts.mapInArrow(rare, _PAIR_SCHEMA).groupBy("bucket").applyInArrow(match, "a bigint, b bigint"))
