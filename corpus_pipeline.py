@@ -25,9 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, the one with the least doc_id, of each group linked by similar texts."""
+    """Keep one document, the one with the least doc_id, of each group linked by similar texts.
+
+    Repeated rows are kept once. Documents without a doc_id are only compared for equal texts.
+    """
     others = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
