@@ -85,43 +85,59 @@ def refresh_marts(spark, source_dir, out_dir=None):
     return mart_plans.refresh(Extracts(spark, source_dir), out)
 
 
-def export_marts(spark, source_dir, group="all", fmt="csv", out_dir=None):
+def export_marts(spark, source_dir, group="all", fmt="csv", out_dir=None, marts_dir=None):
     out = out_dir or work_dir(spark, "export")
-    return mart_plans.export(Extracts(spark, source_dir), out, group, fmt)
+    return mart_plans.export(Extracts(spark, source_dir), out, group, fmt, marts_dir)
 
 
 # ---- dashboard ---------------------------------------------------------------
 
-def list_games(spark, source_dir):
-    return reports.list_games(games_mart(spark, source_dir))
+# With marts_dir, the folder that refresh_marts wrote, reports read the published marts.
 
+def _report_mart(spark, source_dir, name, marts_dir):
+    if marts_dir:
+        return mart_plans.published(spark, marts_dir, name)
+    return games_mart(spark, source_dir) if name == "games" else _marts(spark, source_dir).mart(name)
 
-def list_domains(spark, source_dir, game_id=DASHBOARD_GAME):
-    return reports.list_domains(domains_mart(spark, source_dir), game_id)
+
+def list_games(spark, source_dir, marts_dir=None):
+    return reports.list_games(_report_mart(spark, source_dir, "games", marts_dir))
+
+
+def list_domains(spark, source_dir, game_id=DASHBOARD_GAME, marts_dir=None):
+    return reports.list_domains(_report_mart(spark, source_dir, "domains", marts_dir), game_id)
 
 
 def dau_series(spark, source_dir, game_id=DASHBOARD_GAME, domain=None,
-               date_from=SERIES_FROM, date_to=SERIES_TO):
-    return reports.dau_series(dau_daily_mart(spark, source_dir), game_id, domain, date_from, date_to)
+               date_from=SERIES_FROM, date_to=SERIES_TO, marts_dir=None):
+    return reports.dau_series(_report_mart(spark, source_dir, "dau_daily", marts_dir), game_id, domain, date_from, date_to)
 
 
 def rtp_series(spark, source_dir, game_id=DASHBOARD_GAME, domain=None,
-               date_from=SERIES_FROM, date_to=SERIES_TO):
-    return reports.rtp_series(rtp_daily_mart(spark, source_dir), game_id, domain, date_from, date_to)
+               date_from=SERIES_FROM, date_to=SERIES_TO, marts_dir=None):
+    return reports.rtp_series(_report_mart(spark, source_dir, "rtp_daily", marts_dir), game_id, domain, date_from, date_to)
 
 
-def segment_report(spark, source_dir, game_id=SEGMENT_GAME):
-    return reports.segment_report(segment_cross_mart(spark, source_dir), game_id)
+def segment_report(spark, source_dir, game_id=SEGMENT_GAME, marts_dir=None):
+    return reports.segment_report(_report_mart(spark, source_dir, "segment_cross", marts_dir), game_id)
 
 
-def churn_report(spark, source_dir, game_id=DASHBOARD_GAME):
-    m = _marts(spark, source_dir)
-    return reports.churn_report(m.mart("churn_overview"), m.mart("churn_exit_type"),
-                                m.mart("churn_last_days"), game_id)
+def churn_report(spark, source_dir, game_id=DASHBOARD_GAME, marts_dir=None):
+    names = ("churn_overview", "churn_exit_type", "churn_last_days")
+    return reports.churn_report(*(_report_mart(spark, source_dir, n, marts_dir) for n in names), game_id)
+
 
+def first_day_report(spark, source_dir, game_id=DASHBOARD_GAME, marts_dir=None):
+    names = ("fdr_overview", "fdr_segments")
+    return reports.first_day_report(*(_report_mart(spark, source_dir, n, marts_dir) for n in names), game_id)
 
-def cohort_report(spark, source_dir, game_id=DASHBOARD_GAME, max_day=30):
-    return reports.cohort_report(cohort_matrix_mart(spark, source_dir), game_id, max_day)
+
+def cohort_report(spark, source_dir, game_id=DASHBOARD_GAME, max_day=30, marts_dir=None):
+    return reports.cohort_report(_report_mart(spark, source_dir, "cohort_matrix", marts_dir), game_id, max_day)
+
+
+def domain_migration(spark, source_dir):
+    return activity.domain_migration(activity.daily_rows(Extracts(spark, source_dir)))
 
 
 # ---- preparation -------------------------------------------------------------
@@ -340,6 +356,10 @@ def source_retention_compare(spark, source_dir, start=DAY1_START, end=DAY1_END):
         cohorts.cohort_day1(m.ex.cohort_rows, start, end), _both_games(m.ex))
 
 
+def retention_overall_means(spark, source_dir):
+    return quality.retention_overall_means(cohort_day1(spark, source_dir), source_retention_compare(spark, source_dir))
+
+
 def retention_flag_accuracy(spark, source_dir):
     m = _marts(spark, source_dir)
     return quality.retention_flag_accuracy(m.ex.retention_ref, m.player_days, m.ex.wide_games)

@@ -7,7 +7,7 @@ rows. The choice is per game, never per date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlens.sources.extracts import Extracts, except_games, only_games
@@ -169,3 +169,24 @@ def wide_daily_cells(ex: Extracts, normal_rows: DataFrame | None = None) -> Data
         F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
         "total_bet", "avg_bet", "spins", F.lit(True).alias("from_wide"))
     return daily_cells(rows).drop("from_wide")
+
+
+def domain_migration(rows: DataFrame) -> DataFrame:
+    """Players seen in two or more domains of a game, and the days on which they entered another one.
+
+    Takes the rows behind the daily cells. Domains are compared in upper case
+    and without outer spaces; rows without one are left out. A switch is a date
+    on which a player is in a domain that they were not in on their previous
+    active date.
+    """
+    domain = F.upper(F.trim("domain"))
+    player = ["game_id", "player_id"]
+    days = (rows.select(*player, "date", domain.alias("domain")).where("domain <> '' and player_id is not null")
+            .groupBy(*player, "date").agg(F.array_sort(F.collect_set("domain")).alias("now")))
+    before = F.lag("now").over(Window.partitionBy(*player).orderBy("date"))
+    steps = days.withColumn("before", before).withColumn("entered", F.array_except("now", "before"))
+    switch = F.when(F.size("entered") > 0, F.struct("date", F.col("before").alias("from_domains"), F.col("entered").alias("to_domains")))
+    return (steps.groupBy(*player)
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("now")))).alias("domains"),
+                 F.array_sort(F.collect_list(switch)).alias("switches"))
+            .where(F.size("domains") > 1))

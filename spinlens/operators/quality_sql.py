@@ -1,5 +1,6 @@
 """DuckDB statements of the data-quality and reconciliation queries' results (see base_sql)."""
 
+from spinlens.operators import cohorts_sql
 from spinlens.operators.base_sql import ctes, half_up, pct
 
 LOGIN_STAY_CROSSTAB = ctes("cdaily") + f""",
@@ -121,3 +122,11 @@ c AS (SELECT game_id, 'd1' AS flag, d1 AS upstream, CAST(o1 AS INTEGER) AS obser
       UNION ALL
       SELECT game_id, 'd7', d7, CAST(o7 AS INTEGER), COUNT(*) FROM o GROUP BY ALL)
 SELECT *, {pct('n', 'SUM(n) OVER (PARTITION BY game_id, flag, upstream)', 1)} AS pct FROM c"""
+
+RETENTION_OVERALL_MEANS = f"""
+SELECT game_id, cohort_total, cohort_mean_pct, mean_size_ratio, compared_wide_pct, compared_cohort_pct
+FROM (SELECT game_id, SUM(cohort_size)::BIGINT AS cohort_total, AVG(day1_pct) AS cohort_mean_pct
+      FROM ({cohorts_sql.COHORT_DAY1}) GROUP BY game_id)
+FULL JOIN (SELECT game_id, AVG(size_ratio) AS mean_size_ratio, AVG(wide_day1_pct) AS compared_wide_pct,
+                  AVG(cohort_day1_pct) AS compared_cohort_pct
+           FROM ({SOURCE_RETENTION_COMPARE}) GROUP BY game_id) USING (game_id)"""

@@ -113,6 +113,25 @@ def churn_report(overview: DataFrame, exit_types: DataFrame, last_days: DataFram
     return folded.select("overview", exits.alias("exit_types"), "last_days")
 
 
+def first_day_report(overview: DataFrame, segments: DataFrame, game_id: str) -> DataFrame:
+    """One nested row: first-day retention of a game, then per spin bin and per RTP bin in bin order.
+
+    An unknown game gives a NULL overview and two empty lists.
+    """
+    mine = F.col("game_id") == game_id
+    total = overview.where(mine).select(F.struct(*(c for c in overview.columns if c != "game_id")).alias("overview"))
+    bins = segments.where(mine).select(F.struct(
+        "seg_type", "seg_order", "seg_label", "retained", "not_retained", "retention_pct", "avg_rtp_ret", "avg_rtp_not").alias("_bin"))
+    folded = total.unionByName(bins, allowMissingColumns=True).agg(
+        F.max("overview").alias("overview"), F.sort_array(F.collect_list("_bin")).alias("_bins"))
+
+    def of(kind: str, *dropped: str):
+        return F.transform(F.filter("_bins", lambda b: b["seg_type"] == kind), lambda b: b.dropFields("seg_type", "seg_order", *dropped))
+
+    return folded.select("overview", of("spin").alias("spin_segments"),
+                         of("rtp", "avg_rtp_ret", "avg_rtp_not").alias("rtp_segments"))
+
+
 def cohort_report(matrix: DataFrame, game_id: str, max_day: int = 30) -> DataFrame:
     """The matrix of one game up to max_day, by cohort day and day index."""
     if isinstance(max_day, bool) or not isinstance(max_day, int) or not 1 <= max_day <= 69:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from spinlens import schemas
 from spinlens.operators import activity
+from spinlens.session import work_dir
 from spinlens.sources.extracts import Extracts
-from spinlens.sources.sinks import committed_children, is_committed, read_back, upsert_rows, write_table
+from spinlens.sources.sinks import committed_children, read_back, upsert_rows, write_table
 
 log = logging.getLogger(__name__)
 
@@ -75,30 +76,30 @@ def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int
                           until=None) -> DataFrame:
     """First days computed one date at a time from a carried-forward last-seen date per player.
 
-    The player-day rows are written once, partitioned by date, so each step
-    reads one date. After each date the per-player state is written; a restart
-    resumes after the last date whose state and output are both committed.
-    With until, steps stop after that date, as a daily job that has only run
-    up to a given day; a later call continues from there.
+    Each date's output and per-player state are written, and a call goes on
+    after the last date for which both are committed, whether an earlier call
+    was stopped or player_days has new dates since. Rows that arrive late for a
+    date already done need a new out_dir. The player-days still to do are
+    written once, partitioned by date, so each step reads one date. With until,
+    steps stop after that date.
     """
     spark = player_days.sparkSession
     root = out_dir.rstrip("/")
-    days_path, state_root, out_root = f"{root}/player_days", f"{root}/state", f"{root}/first_days"
-    if not is_committed(spark, days_path):
-        (player_days.select(*PLAYER_DAYS.names).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("play_date").parquet(days_path))
+    state_root, out_root = f"{root}/state", f"{root}/first_days"
+    done = set(committed_children(spark, state_root, "step=")) & set(committed_children(spark, out_root, "step="))
+    state, to_do = spark.createDataFrame([], STATE), player_days.select(*PLAYER_DAYS.names)
+    if done:
+        state = read_back(spark, f"{state_root}/{max(done)}", "parquet", STATE)
+        to_do = to_do.where(F.col("play_date") > F.lit(max(done).removeprefix("step=")).cast("date"))
+    if until is not None:
+        to_do = to_do.where(F.col("play_date") <= F.lit(until).cast("date"))
+    days_path = f"{work_dir(spark, 'player-days')}/table"
+    to_do.write.partitionBy("play_date").parquet(days_path)
     days = read_back(spark, days_path, "parquet", PLAYER_DAYS)
     # The schedule: one step per distinct date, bounded by the extract's date span.
     dates = sorted(r[0] for r in days.select("play_date").distinct().collect())
-    if until is not None:
-        last = dt.date.fromisoformat(until) if isinstance(until, str) else until
-        dates = [d for d in dates if d <= last]
-    state = spark.createDataFrame([], STATE)
     for day in dates:
         state_path, step_out = _step_dir(state_root, day), _step_dir(out_root, day)
-        if is_committed(spark, state_path) and is_committed(spark, step_out):
-            state = read_back(spark, state_path, "parquet", STATE)
-            continue
         today = days.where(F.col("play_date") == F.lit(day))
         joined = today.join(state, ["game_id", "player_id"], "left")
         gap = F.datediff(F.col("play_date"), F.col("last_date")).cast("int")
@@ -112,7 +113,7 @@ def first_day_rollforward(player_days: DataFrame, out_dir: str, window_days: int
         write_table(new_state, state_path, "parquet")
         state = read_back(spark, state_path, "parquet", STATE)
         log.info("rolled forward %s", day)
-    if not dates:
+    if not dates and not done:
         return spark.createDataFrame([], FIRST_DAYS)
     return (spark.read.schema(FIRST_DAYS).option("basePath", out_root).parquet(out_root)
             .select(*FIRST_DAYS.names))

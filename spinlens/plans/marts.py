@@ -11,7 +11,7 @@ from functools import cached_property
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlens import schemas
@@ -113,6 +113,10 @@ class Marts:
         return getattr(self, name)().to(schemas.MARTS[name])
 
 
+def published(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
+    """One mart as refresh() wrote it; a filter on game_id reads only that game's files."""
+    return read_back(spark, f"{marts_dir.rstrip('/')}/{name}", "parquet", schemas.MARTS[name])
+
 
 def refresh(ex: Extracts, out_dir: str, parallel: int = 4) -> DataFrame:
     """Rebuild all eleven marts, replacing what was under out_dir, and report row counts.
@@ -157,10 +161,12 @@ def refresh(ex: Extracts, out_dir: str, parallel: int = 4) -> DataFrame:
     return ex.spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart STRING, row_count BIGINT")
 
 
-def export(ex: Extracts, out_dir: str, group: str = "all", fmt: str = "parquet") -> DataFrame:
+def export(ex: Extracts, out_dir: str, group: str = "all", fmt: str = "parquet",
+           marts_dir: str | None = None) -> DataFrame:
     """Publish a group of marts in a format, one folder per mart, replacing earlier contents.
 
-    Marts outside the group are not touched. Each folder is read back with the
+    Marts are taken from marts_dir, where refresh() published them, or else
+    built from the extracts. Marts outside the group are not touched. Each folder is read back with the
     mart's schema and its rows counted.
     """
     if group not in EXPORT_GROUPS:
@@ -171,7 +177,7 @@ def export(ex: Extracts, out_dir: str, group: str = "all", fmt: str = "parquet")
     counts = []
     for name in EXPORT_GROUPS[group]:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(marts.mart(name), path, fmt)
+        write_table(published(ex.spark, marts_dir, name) if marts_dir else marts.mart(name), path, fmt)
         n = read_back(ex.spark, path, fmt, schemas.MARTS[name]).count()
         counts.append((name, n))
     return ex.spark.createDataFrame(counts, "mart STRING, row_count BIGINT")

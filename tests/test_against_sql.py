@@ -73,6 +73,7 @@ CASES = {
     "day0_vs_dau": (jobs.day0_vs_dau, quality_sql.DAY0_VS_DAU, False),
     "source_dau_compare": (jobs.source_dau_compare, quality_sql.SOURCE_DAU_COMPARE, False),
     "source_retention_compare": (jobs.source_retention_compare, quality_sql.SOURCE_RETENTION_COMPARE, False),
+    "retention_overall_means": (jobs.retention_overall_means, quality_sql.RETENTION_OVERALL_MEANS, False),
     "retention_flag_accuracy": (jobs.retention_flag_accuracy, quality_sql.RETENTION_FLAG_ACCURACY, False),
     "weekly_cohort_retention": (jobs.weekly_cohort_retention, cohorts_sql.WEEKLY_COHORT_RETENTION, False),
     "ingest_mode_stats": (jobs.ingest_mode_stats, ingest_sql.INGEST_MODE_STATS, False),

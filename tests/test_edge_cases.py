@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fixtures import DOMAIN, GAME, day, mode_stats_rows, player_daily_rows, write_extracts
 from spinlens import jobs
 from spinlens.functions import RTP_BINS, SPIN_BINS
-from spinlens.operators import cohorts, first_day, prepare
+from spinlens.operators import activity, cohorts, first_day, prepare
 
 
 @pytest.fixture(scope="module")
@@ -213,3 +213,23 @@ def test_extract_folders_without_suffix(spark, tmp_path):
     folder = str(tmp_path)
     assert jobs.churn_overview_mart(spark, folder).first().total_players == 6
     assert jobs.player_days(spark, folder).count() == 10
+
+
+def test_first_day_report_for_known_and_unknown_games(spark, sf0001):
+    row = jobs.first_day_report(spark, sf0001, game_id="no-such-game").first()
+    assert row.overview is None and row.spin_segments == [] and row.rtp_segments == []
+    known = jobs.first_day_report(spark, sf0001).first()
+    bins = jobs.fdr_segments_mart(spark, sf0001).where(F.col("game_id") == jobs.DASHBOARD_GAME).orderBy("seg_order").collect()
+    assert known.overview.total_records > 0
+    assert [b.seg_label for b in known.spin_segments] == [b.seg_label for b in bins if b.seg_type == "spin"]
+    assert [b.retained for b in known.rtp_segments] == [b.retained for b in bins if b.seg_type == "rtp"]
+
+
+def test_domain_migration_follows_players_between_domains(spark):
+    rows = spark.createDataFrame(
+        [("g", 1, "2026-01-01", "a "), ("g", 1, "2026-01-01", "A"), ("g", 1, "2026-01-03", "b"), ("g", 1, "2026-01-03", "a"),
+         ("g", 1, "2026-01-04", "a"), ("g", 1, "2026-01-05", None), ("g", 2, "2026-01-01", "a"), ("g", 2, "2026-01-02", " A"),
+         ("g", 3, "2026-01-01", "c"), ("g", 3, "2026-01-01", "a"), ("g", 3, "2026-01-02", " ")],
+        "game_id string, player_id long, date string, domain string")
+    found = {r.player_id: (r.domains, [tuple(s) for s in r.switches]) for r in activity.domain_migration(rows).collect()}
+    assert found == {1: (["A", "B"], [("2026-01-03", ["A"], ["B"])]), 3: (["A", "C"], [])}

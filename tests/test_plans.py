@@ -6,6 +6,8 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from spinlens import jobs
 
@@ -16,11 +18,24 @@ READ_ONLY = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == "spinlens.jobs" and not n.startswith("_") and n not in WRITING)
 
 
+# A window without partition keys pulls every row into one task: its input is an exchange to a single partition.
+GLOBAL_WINDOW = re.compile(r"\bWindow(?:GroupLimit)? [^\n]*\n(?:[^\n]*- (?:\*\(\d+\) )?(?:Sort|Project|Filter|WindowGroupLimit) [^\n]*\n)*[^\n]*Exchange SinglePartition")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_global_windows_are_recognised(spark):
+    rows = spark.range(9).withColumn("k", F.col("id") % 2)
+    assert GLOBAL_WINDOW.search(_plan(rows.withColumn("n", F.row_number().over(Window.orderBy("id")))))
+    assert not GLOBAL_WINDOW.search(_plan(rows.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("id")))))
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plan_has_no_cartesian_product_udf_or_global_window(spark, sf0001, name):
-    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # A window without partition keys would pull every row into one task.
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), plan
+    assert not GLOBAL_WINDOW.search(plan), plan

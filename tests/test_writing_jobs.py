@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows
 from spinlens import jobs, schemas
-from spinlens.operators import activity
+from spinlens.operators import activity, prepare
 from spinlens.plans import incremental, marts as mart_plans
 from spinlens.session import work_dir
 from spinlens.sources.sinks import read_back
@@ -138,6 +138,23 @@ def test_rollforward_equals_first_days_and_resumes(spark, sf001):
     assert not diff_rows(resumed.collect(), jobs.first_days(spark, sf001).collect())
 
 
+def test_rollforward_takes_up_new_days(spark, sf0001):
+    out = work_dir(spark, "rollforward-test")
+    days = mart_plans.Marts(Extracts(spark, sf0001)).player_days.where("play_date < '2026-03-25'")
+    for last in ("2026-03-15", "2026-03-20", "2026-03-24"):
+        found = incremental.first_day_rollforward(days.where(F.col("play_date") <= last), out)
+    assert not diff_rows(found.collect(), prepare.first_days(days).select(*found.columns).collect())
+
+
+def test_reports_read_published_marts(spark, sf0001):
+    marts = work_dir(spark, "published-test")
+    jobs.refresh_marts(spark, sf0001, out_dir=marts)
+    for report in (jobs.list_games, jobs.dau_series, jobs.segment_report, jobs.cohort_report):
+        assert not diff_rows(report(spark, sf0001, marts_dir=marts).collect(), report(spark, sf0001).collect())
+    first_day = jobs.first_day_report(spark, sf0001, marts_dir=marts).first()
+    assert first_day.overview.total_records == jobs.first_day_report(spark, sf0001).first().overview.total_records
+
+
 def test_return_model_quality(spark, sf001):
     scored = jobs.first_day_return_model(spark, sf001, out_dir=work_dir(spark, "model-test"))
     scored = scored.withColumn("label_d", F.col("label").cast("double"))
