@@ -3,7 +3,8 @@
 The probability of a token is a mixture of three maximum-likelihood estimates:
 of the token after the one before it, of the token alone, and a uniform one.
 The mixture weights depend on how often the preceding token was seen, and are
-learned by expectation-maximisation on documents held out from the counts.
+learned by expectation-maximisation on a fold of the training documents, with
+the fold's own counts subtracted. Test documents shape neither.
 
 No task holds the model. Documents are dealt into chunks of bounded size. Each
 chunk asks for the counts of the n-grams it contains, once each, and the
@@ -60,8 +61,8 @@ def _indexed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn_weights(histogram: dict[str, np.ndarray], uniform: float, rounds: int = 200) -> np.ndarray:
     """Mixture weights (pair, single, uniform) for each bucket of context frequency.
 
-    histogram has, for held-out tokens, the context bucket, the two estimates
-    and how many tokens share them.
+    histogram has, for tokens left out of the counts, the context bucket, the
+    two estimates and how many tokens share them.
     """
     context, pair, single, n = (histogram[c] for c in ("context", "pair", "single", "n"))
     weights = np.full((64, 3), 1 / 3)
@@ -77,19 +78,24 @@ def learn_weights(histogram: dict[str, np.ndarray], uniform: float, rounds: int
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
-    Documents whose crc32(doc_id) is divisible by 10 are held out from the
-    counts and used to learn the weights. Scores are log10 probabilities of the
-    whole text with its end; base_score is that of a unigram model with 0.1
-    added to every count. A NULL text is empty and scores as an end alone.
+    Documents whose crc32(doc_id) is divisible by 10 are held out: the model
+    learns nothing from them. Those with a remainder of 1 are the fold on which
+    the weights are learned; the final counts include them. Scores are log10
+    probabilities of the whole text with its end; base_score is that of a
+    unigram model with 0.1 added to every count. A NULL text is empty and
+    scores as an end alone.
     """
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), held_out.alias("held_out"))
-    sizes = {r[0]: r[1] for r in texts.groupBy("held_out").agg(F.sum(F.octet_length("text") + 1)).collect()}
-    chunks = {k: max(1, math.ceil((sizes.get(k) or 0) / _CHUNK_BYTES)) for k in (False, True)}
-    buckets = sum(chunks.values())
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        (remainder == 0).alias("held_out"), F.least(remainder, F.lit(2)).cast("int").alias("part"))
+    sizes = {r[0]: r[1] for r in texts.groupBy("part").agg(F.sum(F.octet_length("text") + 1)).collect()}
+    held, fold, others = (max(1, math.ceil((sizes.get(k) or 0) / _CHUNK_BYTES)) for k in range(3))
+    buckets = held + fold + others
     spread = F.xxhash64("doc_id", F.octet_length("text"))
-    texts = texts.withColumn("chunk", F.when(F.col("held_out"), -1 - F.pmod(spread, F.lit(chunks[True])))
-                             .otherwise(F.pmod(spread, F.lit(chunks[False]))).cast("int"))
+    # The fold's chunks come first, from 0; those held out are below zero.
+    texts = texts.withColumn("chunk", F.when(F.col("part") == 0, -1 - F.pmod(spread, F.lit(held)))
+                             .when(F.col("part") == 1, F.pmod(spread, F.lit(fold)))
+                             .otherwise(fold + F.pmod(spread, F.lit(others))).cast("int")).drop("part")
 
     def ask(table: pa.Table) -> pa.Table:
         keys = np.sort(_grams(_tokens(table.column("text").combine_chunks())[0]))
@@ -108,20 +114,31 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         asked = table.column("key").combine_chunks()
         keys, place = _indexed(asked.flatten().to_numpy().view(np.uint64))
-        total = np.bincount(place, table.column("n").combine_chunks().flatten().to_numpy(), minlength=len(keys)).astype(np.int64)
+        n, lengths = table.column("n").combine_chunks().flatten().to_numpy(), asked.value_lengths().to_numpy()
+        total = np.bincount(place, n, minlength=len(keys)).astype(np.int64)
+        chunk = table.column("chunk").to_numpy()
+        in_fold = (chunk >= 0) & (chunk < fold)
+        own = np.repeat(in_fold, lengths)
+        rest = total - np.bincount(place[own], n[own], minlength=len(keys)).astype(np.int64)
         single = (keys & np.uint64(1)) == 1
-        offsets = pa.array(np.append(0, np.cumsum(asked.value_lengths().to_numpy())), pa.int32())
+        offsets, rest_offsets = (pa.array(np.append(0, np.cumsum(x)), pa.int32()) for x in (lengths, lengths * in_fold))
         once = np.arange(table.num_rows) == 0
         return pa.table({"bucket": table.column("bucket"), "chunk": table.column("chunk"),
                          "n": pa.ListArray.from_arrays(offsets, pa.array(total[place])),
+                         "rest": pa.ListArray.from_arrays(rest_offsets, pa.array(rest[place[own]])),
                          "distinct": pa.array(once * int((total[single] > 0).sum())),
-                         "tokens": pa.array(once * int(total[single].sum()))})
+                         "tokens": pa.array(once * int(total[single].sum())),
+                         "rest_distinct": pa.array(once * int((rest[single] > 0).sum())),
+                         "rest_tokens": pa.array(once * int(rest[single].sum()))})
 
     asked = texts.groupBy("chunk").applyInArrow(ask, "bucket int, chunk int, key array<bigint>, n array<int>")
     answers = stored(asked.groupBy("bucket").applyInArrow(
-        answer, "bucket int, chunk int, n array<bigint>, distinct bigint, tokens bigint"), "ngram-counts")
-    distinct, trained = (int(x or 0) for x in answers.agg(F.sum("distinct"), F.sum("tokens")).first())
+        answer, "bucket int, chunk int, n array<bigint>, rest array<bigint>, distinct bigint, tokens bigint, "
+                "rest_distinct bigint, rest_tokens bigint"), "ngram-counts")
+    distinct, trained, rest_distinct, rest_trained = (int(x or 0) for x in answers.agg(
+        *(F.sum(c) for c in ("distinct", "tokens", "rest_distinct", "rest_tokens"))).first())
     uniform = 1 / (distinct + 1)
+    answers = answers.select("bucket", "chunk", "n", "rest")
 
     def counts(texts: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
         """For each token: its count, that of the token before, and that of the pair; and where texts begin."""
@@ -131,28 +148,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
         single, pair = n[:len(tokens)], n[len(tokens):]
         return single, np.append(single[starts[1] - 1], single[:-1]), pair, starts
 
-    def estimates(single, context, pair):
+    def estimates(single, context, pair, trained):
         return (np.frexp(context.astype(np.float64))[1], pair / np.maximum(context, 1), single / max(1, trained))
 
     def rounded(p: np.ndarray) -> np.ndarray:
         return np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) * _STEPS), 1).astype(np.int64)
 
     def survey(key, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        bucket, pair, single = estimates(*counts(texts, answers)[:3])
+        bucket, pair, single = estimates(*counts(texts, answers)[:3], rest_trained)
         cell, n = np.unique(np.stack([bucket, rounded(pair), rounded(single)]), axis=1, return_counts=True)
         return pa.table({"context": cell[0], "pair": cell[1], "single": cell[2], "n": n})
 
-    held = (texts.where("held_out").groupBy("chunk").cogroup(answers.where("chunk < 0").groupBy("chunk"))
-            .applyInArrow(survey, "context bigint, pair bigint, single bigint, n bigint")
-            .groupBy("context", "pair", "single").agg(F.sum("n").alias("n")).toArrow())
-    cells = {c: held.column(c).to_numpy() for c in held.column_names}
+    in_fold = F.col("chunk").between(0, fold - 1)
+    without_fold = answers.where(in_fold).select("bucket", "chunk", F.col("rest").alias("n"))
+    found = (texts.where(in_fold).groupBy("chunk").cogroup(without_fold.groupBy("chunk"))
+             .applyInArrow(survey, "context bigint, pair bigint, single bigint, n bigint")
+             .groupBy("context", "pair", "single").agg(F.sum("n").alias("n")).toArrow())
+    cells = {c: found.column(c).to_numpy() for c in found.column_names}
     for c in ("pair", "single"):
         cells[c] = np.where(cells[c] == 1, 0.0, 2.0 ** (cells[c] / _STEPS))
-    weights = learn_weights(cells, uniform)
+    weights = learn_weights(cells, 1 / (rest_distinct + 1))
 
     def score(key, texts: pa.Table, answers: pa.Table) -> pa.Table:
         single, context, pair, starts = counts(texts, answers)
-        bucket, p_pair, p_single = estimates(single, context, pair)
+        bucket, p_pair, p_single = estimates(single, context, pair, trained)
         mixed = weights[bucket]
         logs = np.log10(mixed[:, 0] * p_pair + mixed[:, 1] * p_single + mixed[:, 2] * uniform)
         base = np.log10((single + 0.1) / (trained + 0.1 * (distinct + 1)))
@@ -161,6 +180,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
                          "train_tokens": np.full(texts.num_rows, trained),
                          "base_score": np.add.reduceat(base, starts[:-1]), "score": np.add.reduceat(logs, starts[:-1])})
 
-    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return texts.groupBy("chunk").cogroup(answers.drop("rest").groupBy("chunk")).applyInArrow(
         score, f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, n_known bigint, "
                "train_tokens bigint, base_score double, score double")

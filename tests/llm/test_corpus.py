@@ -124,6 +124,16 @@ def test_language_model_prefers_seen_word_pairs_and_counts_tokens(docs):
     assert scores.score.sum() > scores.base_score.sum() and (scores.score < 0).all()
 
 
+def test_held_out_documents_do_not_shape_the_language_model(spark):
+    rng = random.Random(7)
+    rows = [(k, " ".join(rng.choices("abcdefgh", k=60))) for k in range(200)]
+    held = {k for k, _ in rows if zlib.crc32(str(k).encode()) % 10 == 0}
+    changed = [(k, "a b " * 30 if k in held else text) for k, text in rows]
+    before, after = ({r.doc_id: r.score for r in score_texts(spark.createDataFrame(x, "doc_id bigint, text string")).collect()}
+                     for x in (rows, changed))
+    assert held and all(after[k] == pytest.approx(before[k], rel=1e-9) for k in before.keys() - held)
+
+
 def test_text_statistics_match_plain_counts():
     texts = [*made_up_texts(2), "é é é é", "a b\na b\n\n a b\n", "x#$ y|z <p>"]
     found = text_statistics(pa.array(texts))
