@@ -18,7 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,11 @@ from spinlens.llm.token_ids import word_tokenizer
 from spinlens.session import work_dir
 
 _RANK_BITS = 512
-SEGMENT_SCHEMA = "segment int, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, codes binary"
+#: A segment ends with the batch that brings it to so many tokens.
+_SEGMENT_TOKENS = 1 << 23
+#: A range of documents, which one task encodes, has about so many segments or bytes of text.
+_RANGE_SEGMENTS, _RANGE_BYTES = 4, 1 << 26
+SEGMENT_SCHEMA = "segment bigint, n_tokens bigint, doc_ids array<bigint>, ends array<bigint>, codes binary"
 
 
 def encode_codes(ids: np.ndarray) -> bytes:
@@ -99,30 +103,46 @@ class CodedIds:
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, segment_documents: int = 2048) -> None:
     """Encode whole texts, each followed by end_id, and write them in ascending doc_id order to path.
 
-    `tokenizer` is the text of a tokenizer's JSON file. Documents are dealt into
-    ranges of doc_id, one segment each; rows with the same doc_id stay in
-    order of their text and rows without one come first. NULL texts are empty.
+    `tokenizer` is the text of a tokenizer's JSON file. Rows with the same
+    doc_id are in order of a hash of their text and rows without one come
+    first. NULL texts are empty. Documents are dealt into ranges that follow
+    the distribution of this order. A task sorts its range, which can spill,
+    and cuts it into segments as it goes, so it holds one segment at a time.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    segments = max(1, math.ceil(n / segment_documents))
-    width = max(1.0, (float(high or 0) - float(low or 0) + 1) / segments)
-    segment = F.coalesce(F.floor((F.col("doc_id").cast("double") - F.lit(float(low or 0))) / F.lit(width)), F.lit(-1))
-    texts = docs.select(segment.cast("int").alias("segment"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-
-    def encode(table: pa.Table) -> pa.Table:
-        table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
-        encoder, parts, ends, total = word_tokenizer(tokenizer), [], [], 0
-        for batch in words.small_batches(table.to_batches(), "text"):
-            ids, first = encoder.encode(batch.column("text"))
-            parts.append(np.insert(ids, first[1:], end_id))
-            ends.append(total + first[1:] + np.arange(1, len(first)))
-            total = int(ends[-1][-1])
-        return pa.table({
-            "segment": table.column("segment")[:1], "n_tokens": [total],
-            "doc_ids": pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-            "ends": pa.array([np.concatenate(ends)]), "codes": pa.array([encode_codes(np.concatenate(parts))], pa.binary())})
-
-    texts.groupBy("segment").applyInArrow(encode, SEGMENT_SCHEMA).write.parquet(path)
+    n, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    ranges = max(1, math.ceil(n / (_RANGE_SEGMENTS * segment_documents)), math.ceil((size or 0) / _RANGE_BYTES))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    order = ["doc_id", "hash"]
+    dealt = texts.withColumn("hash", F.xxhash64("text")).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+
+    def encode(batches):
+        encoder, segment = word_tokenizer(tokenizer), TaskContext.get().partitionId() << 32
+        doc_ids, parts, ends, rows, total = [], [], [], 0, 0
+
+        def coded():
+            return pa.RecordBatch.from_arrays(
+                [pa.array([segment], pa.int64()), pa.array([total], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), pa.concat_arrays(doc_ids)),
+                 pa.array([np.concatenate(ends)], pa.list_(pa.int64())), pa.array([encode_codes(np.concatenate(parts))], pa.binary())],
+                ["segment", "n_tokens", "doc_ids", "ends", "codes"])
+
+        for batch in words.small_batches(batches, "text"):
+            while batch.num_rows:
+                piece = batch.slice(0, segment_documents - rows)
+                batch = batch.slice(piece.num_rows)
+                ids, first = encoder.encode(piece.column("text"))
+                doc_ids.append(piece.column("doc_id"))
+                parts.append(np.insert(ids, first[1:], end_id))
+                ends.append(total + first[1:] + np.arange(1, len(first)))
+                rows, total = rows + piece.num_rows, int(ends[-1][-1])
+                if rows == segment_documents or total >= _SEGMENT_TOKENS:
+                    yield coded()
+                    segment += 1
+                    doc_ids, parts, ends, rows, total = [], [], [], 0, 0
+        if rows:
+            yield coded()
+
+    dealt.select("doc_id", "text").mapInArrow(encode, SEGMENT_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

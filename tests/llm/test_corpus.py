@@ -106,6 +106,16 @@ def test_token_files_return_every_document(docs):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_token_file_segments_are_bounded_whatever_the_ids(spark, tmp_path):
+    ids = [*range(40), 10**15, *[7] * 20, *[None] * 30]
+    docs = spark.createDataFrame([(k, f"text {n}") for n, k in enumerate(ids)], "doc_id bigint, text string")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_files.write_token_files(docs, file.read(), f"{tmp_path}/segments", 2, segment_documents=8)
+    segments = [r.doc_ids for r in spark.read.parquet(f"{tmp_path}/segments").orderBy("segment").collect()]
+    assert max(map(len, segments)) <= 8
+    assert [k for own in segments for k in own] == sorted(ids, key=lambda k: -1 if k is None else k)
+
+
 def test_packed_sequences_are_full_and_without_gaps(docs):
     found = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=256).toPandas().sort_values(["sequence_id", "offset"])
     by = found.groupby("sequence_id").length
