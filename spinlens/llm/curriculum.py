@@ -96,14 +96,10 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every copy of every document, range-sorted by training position, with the columns of docs.
 
-    A copy taken in part ends after its last word taken; n_chars, if there is
-    one, follows.
+    No text is cut: where the schedule takes a part of a copy, the mix has the
+    whole copy if that part is half of it or more, and else leaves it out. So
+    each source comes as near to its target as its last document allows.
     """
-    names = docs.columns
     copies = schedule(docs, **options).select("*", F.posexplode("positions").alias("copy", "position"))
     left = F.col("taken") - F.col("copy") * F.col("size")
-    pieces = F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0)), F.lit(1), left.cast("int"))
-    copies = copies.withColumn("text", F.when(left < F.col("size"), F.array_join(pieces, "")).otherwise(F.col("text")))
-    if "n_chars" in names:
-        copies = copies.withColumn("n_chars", F.when(left < F.col("size"), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return copies.orderBy("position", "doc_id").select(*names)
+    return copies.where(2 * left >= F.col("size")).orderBy("position", "doc_id").select(*docs.columns)

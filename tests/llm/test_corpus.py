@@ -196,7 +196,11 @@ def test_mix_meets_targets(docs):
     assert abs(by.target.sum() - by["size"].sum()) < 1e-6 * by["size"].sum() and (by.target <= 3 * by["size"] + 1e-6).all()
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == rows.taken.sum()
+    text, expected = {r.doc_id: r.text for r in docs.collect()}, collections.Counter()
+    for r in rows[rows["size"] > 0].itertuples():
+        expected[r.doc_id, text[r.doc_id]] += r.taken // r.size + (2 * (r.taken % r.size) >= r.size)
+    assert (rows.taken % rows["size"].clip(lower=1)).any()
+    assert collections.Counter((r.doc_id, r.text) for r in mixed.collect()) == +expected
 
 
 def test_equal_texts_have_equal_fingerprints(docs):
