@@ -9,12 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlens.llm.curriculum import mixed_documents
 from spinlens.llm.packing import pack_documents
 from spinlens.llm.pseudonyms import pseudonymise
 from spinlens.llm.severity import grade_toxicity
-from spinlens.llm.shingle_join import similar_documents
+from spinlens.llm.shingle_join import surplus_documents
 from spinlens.llm.store import stored
 
 
@@ -27,10 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document, the one with the least doc_id, of each group linked by similar texts.
 
-    Repeated rows are kept once. Documents without a doc_id are only compared for equal texts.
+    Texts that share a doc_id are judged each on its own. Repeated rows are kept once. Documents without a doc_id are only compared for equal texts.
     """
-    others = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    hashed = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    return hashed.join(surplus_documents(docs), ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ _COUNTER_BITS, _RANGE = 23, 1 << 16
 #: Sizes of sets are compared in steps of this part of the largest ratio that two close sets can have.
 _SIZE_STEPS = 8
 _PAIR_SCHEMA = "bucket int, shingle array<bigint>, size array<smallint>, node array<bigint>"
-_PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, node bigint, place int, counts binary"
+_PROFILE_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, place int, counts binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,6 +212,26 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
     Documents without words have an empty set and are linked with nothing;
     rows without a doc_id keep an empty component_id. Repeated rows are kept.
     """
+    labelled = _text_classes(docs, threshold, shingle)
+    least = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
+    return labelled.join(least, "class", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
+
+
+def surplus_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+    """All documents but one of each class of similar texts: doc_id, text_hash (xxhash64 of the text).
+
+    The one left out here has the least doc_id, and among texts that share it
+    the least hash. Rows without a doc_id are never listed.
+    """
+    labelled = _text_classes(docs, threshold, shingle).where("class is not null and doc_id is not null")
+    row = F.struct("doc_id", "text_hash")
+    least = labelled.groupBy("class").agg(F.min(row).alias("least"))
+    return labelled.join(least, "class").where(row != F.col("least")).select("doc_id", "text_hash")
+
+
+def _text_classes(docs: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """The class of each row's text: doc_id, text_hash, n_shingles, class (NULL without words)."""
     def profile(batches):
         total = np.zeros(1 << _COUNTER_BITS, np.int32)
         for batch in words.small_batches(batches, "text"):
@@ -219,19 +239,19 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
             np.add.at(total, _counter(keys), 1)
             size = np.diff(starts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), pa.array(ids, mask=size == 0),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(size), pa.array(ids, mask=size == 0),
                  pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())], names)
         ranges = total.reshape(-1, _RANGE)
         for place in np.flatnonzero(ranges.any(axis=1)):
             none = pa.nulls(1, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array([place], pa.int32()),
+                [none, none, none, none, pa.array([place], pa.int32()),
                  pa.array([pa.compress(ranges[place].tobytes(), "zstd", asbytes=True)], pa.binary())], names)
 
-    names = ["doc_id", "n_shingles", "node", "place", "counts"]
+    names = ["doc_id", "text_hash", "n_shingles", "node", "place", "counts"]
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counted = stored(texts.mapInArrow(profile, _PROFILE_SCHEMA), "shingle-profiles")
-    profiles = counted.where("place is null").select("doc_id", "n_shingles", "node")
+    counted = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(profile, _PROFILE_SCHEMA), "shingle-profiles")
+    profiles = counted.where("place is null").select("doc_id", "text_hash", "n_shingles", "node")
     levels = frequency_levels(counted.where("place is not null").select("place", "counts"))
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(1, math.ceil(total * (1 - threshold) / _PAIRS_PER_BUCKET))
@@ -259,11 +279,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5)
     groups = connected_components(candidates)
     links = _links(texts, profiles, groups, threshold, shingle)
     classes = connected_components(links)
-    labelled = profiles.join(classes, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("class"))
-    least = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "class", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
+    return profiles.join(classes, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "node").alias("class"))
 
 
 def _links(texts: DataFrame, profiles: DataFrame, groups: DataFrame, threshold: float, shingle: int) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from spinlens.llm import token_files
 from spinlens.llm.curriculum import mixed_documents, schedule
 from spinlens.llm.imatch import compare_with_edits
@@ -76,6 +77,13 @@ def test_similar_documents_are_those_of_a_full_comparison(docs, threshold, size)
     assert found == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_near_copies_are_dropped_by_text_where_ids_are_shared(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    docs = spark.createDataFrame([(1, a), (2, a + " new"), (2, b), (3, c), (3, c + " new")], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text.removesuffix(" new")) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == [(1, a), (2, b), (3, c)]
+
+
 def test_coded_ids_are_read_one_by_one_and_in_ranges():
     rng = np.random.default_rng(0)
     for n in (0, 1, 512, 513, 3000):
