@@ -1,19 +1,20 @@
 """Exact similarity join of documents on word shingles.
 
 Two documents are linked when the Jaccard similarity of their sets of word
-n-grams reaches a threshold. Finding all links takes three steps, none of
+n-grams reaches a threshold. Finding all links takes four steps, none of
 which misses one:
 
-1. Two close sets share so many shingles that, in any common order of all
-   shingles, the first few of each set have one in common. Shingles are ordered
-   by how many documents use them, the rarest first, so passages that many
-   documents share seldom count. These first shingles are matched between sets
-   of similar size; each task sends a shingle and size once, however many of
-   its documents hold it.
-2. Sets that share such a shingle, directly or through others, form a candidate
-   group. Groups are small; a very large one is cut into blocks and every pair
-   of blocks is searched.
-3. Within a group, a T-occurrence search finds the sets that share enough
+1. Two close sets share most of their shingles. In any common order of all
+   shingles, the first l common ones are therefore among the first few of both
+   sets. Each set posts that many, those of widespread passages last.
+2. A posted shingle counts if another set of similar size posted it too. A set
+   with fewer than l of these has no close partner and is done; that settles
+   nearly all documents that aren't copies, however large the corpus.
+3. The others are matched by the rarest of their shared shingles. Sets that
+   share one, directly or through others, form a candidate group. Groups are
+   small; a very large one is cut into blocks and every pair of blocks is
+   searched.
+4. Within a group, a T-occurrence search finds the sets that share enough
    shingles with a given one: the short inverted lists are merged and counted,
    the few long ones are only probed for the documents still in question
    (DivideSkip).
@@ -38,10 +39,16 @@ from spinlens.llm.store import stored
 _PAIRS_PER_BUCKET = 1_000_000
 _SHINGLES_PER_BLOCK = 2_000_000
 _PLACES = 1 << 20
-#: Shingles are counted by the first bits of their hash, in ranges of so many counters.
+#: Widespread shingles are told by counters for the first bits of their hash, in ranges of so many counters.
 _COUNTER_BITS, _RANGE = 23, 1 << 16
+#: Shingles of so many texts, of such a part of all texts, and of so many times the mean counter are widespread.
+_WIDESPREAD, _WIDESPREAD_PART, _WIDESPREAD_MEANS = 10_000, 1e-4, 4
+#: Sets are first matched by so many common shingles at least, or by all they must share.
+_LEAST_COMMON = 16
 #: Sizes of sets are compared in steps of this part of the largest ratio that two close sets can have.
 _SIZE_STEPS = 8
+_POSTED_SCHEMA = "bucket int, shingle array<bigint>, node array<bigint>, size array<int>"
+_SHARED_SCHEMA = "bucket int, shingle array<bigint>, node array<bigint>, size array<int>, holders array<int>"
 _PAIR_SCHEMA = "bucket int, shingle array<bigint>, size array<smallint>, node array<bigint>"
 _PROFILE_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, place int, counts binary"
 
@@ -75,39 +82,91 @@ def _counter(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
 
-def _frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tallies of one range of counters and give each counter's level."""
-    total = np.zeros(_RANGE, np.int64)
-    for batch in batches:
-        for counts in batch.column("counts"):
+def widespread_counters(tallies: DataFrame, texts: int, shingles: int) -> np.ndarray:
+    """Which counters hold a shingle of very many texts.
+
+    The limit rises with the corpus, as the counters do, so at any size only a
+    small part of them reaches it, and no other shingle is in more than a small
+    part of all texts.
+    """
+    limit = max(_WIDESPREAD, _WIDESPREAD_PART * texts, _WIDESPREAD_MEANS * shingles / (1 << _COUNTER_BITS))
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(_RANGE, np.int64)
+        for counts in table.column("counts"):
             total += np.frombuffer(pa.decompress(counts.as_buffer(), 4 * _RANGE, "zstd"), np.int32)
-        place = batch.column("place")[:1]
-    levels = np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
-    yield pa.RecordBatch.from_arrays([place, pa.array([levels.tobytes()], pa.binary())], ["place", "levels"])
+        return pa.table({"counter": np.flatnonzero(total >= limit) + table.column("place")[0].as_py() * _RANGE})
 
+    found = np.zeros(1 << _COUNTER_BITS, bool)
+    found[tallies.groupBy("place").applyInArrow(add, "counter bigint").toArrow().column("counter").to_numpy()] = True
+    return found
 
-def frequency_levels(tallies: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each counter are, in steps of the square root of two."""
-    found = tallies.groupBy("place").applyInArrow(_frequency, "place int, levels binary").toArrow()
-    levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
-    for place, part in zip(found.column("place").to_pylist(), found.column("levels").to_pylist()):
-        levels[place * _RANGE:(place + 1) * _RANGE] = np.frombuffer(part, np.uint8)
-    return levels
+
+def _agreement(sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many common shingles sets of these sizes are first matched by, and how many of its own a set posts for that.
+
+    A close set shares at least threshold * n of a set's n shingles. So after
+    the l-th common one, in any order, follow all but l of these, and it is
+    among the first n - threshold * n + l.
+    """
+    shared = np.ceil(threshold * sizes - 1e-9).astype(np.int64)
+    common = np.minimum(shared, np.maximum(sizes - shared + 1, _LEAST_COMMON))
+    return common, sizes - shared + common
 
 
-def first_shingles(keys: np.ndarray, starts: np.ndarray, levels: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of each set, one of which any close set has among its own, and the set of each.
+def posted_shingles(keys: np.ndarray, starts: np.ndarray, widespread: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first shingles of each set in the common order: their places in keys, their sets, and which are widespread.
 
-    A close set shares at least threshold * n of a set's n shingles. Were the
-    first common one not among the first n - ceil(threshold * n) + 1, fewer
-    than that would be left.
+    The order is by hash, with widespread shingles last.
     """
-    sets = words.owner(starts)
-    order = np.lexsort((words.mix(keys), levels[_counter(keys)], sets))
-    sizes = np.diff(starts)
-    wanted = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-    first = np.arange(len(keys)) - starts[sets] < wanted[sets]
-    return keys[order][first].view(np.int64), sets[first]
+    sets, sizes = words.owner(starts), np.diff(starts)
+    late = widespread[_counter(keys)]
+    early = np.append(0, np.cumsum(~late))
+    within = early[:-1] - early[starts[sets]]
+    rank = np.where(late, (early[starts[1:]] - early[starts[:-1]])[sets] + np.arange(len(keys)) - starts[sets] - within, within)
+    at = np.flatnonzero(rank < _agreement(sizes, threshold)[1][sets])
+    return at, sets[at], late[at]
+
+
+def _rows(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the values of each column in a list."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    begins = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+    offsets = pa.array(np.append(begins, len(bucket)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[begins], pa.int32()), *(pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in columns.values())],
+        ["bucket", *columns])
+
+
+def _flat(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [table.column(c).combine_chunks().flatten().to_numpy() for c in columns]
+
+
+def shared_postings(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Postings whose shingle another set of similar size posted too, once each, and how many sets posted it."""
+    order = np.lexsort((node, size, shingle))
+    shingle, node, size = shingle[order], node[order], size[order]
+    new = np.append(True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1]))[:len(shingle)]
+    shingle, node, size = shingle[new], node[new], size[new]
+    near = (shingle[1:] == shingle[:-1]) & (size[:-1] >= threshold * size[1:] - 1e-6)
+    shared = np.append(near, False)[:len(shingle)] | np.append(False, near)[:len(shingle)]
+    begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)])
+    holders = np.repeat(np.diff(np.append(begins, len(shingle))), np.diff(np.append(begins, len(shingle))))
+    return shingle[shared], node[shared], size[shared], holders[shared].astype(np.int32)
+
+
+def rarest_shared(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, holders: np.ndarray, threshold: float) -> np.ndarray:
+    """Places of the postings by which sets are matched: the rarest shared ones of each set that has enough.
+
+    The smallest possible partner decides how many are enough.
+    """
+    order = np.lexsort((shingle, holders, node))
+    begins = np.flatnonzero(np.append(True, np.diff(node[order]) != 0)[:len(order)])
+    length = np.diff(np.append(begins, len(order)))
+    least = np.ceil(threshold * size[order][begins] - 1e-9).astype(np.int64)
+    wanted = length - _agreement(least, threshold)[0] + 1
+    return order[np.arange(len(order)) - np.repeat(begins, length) < np.repeat(wanted, length)]
 
 
 def _stars(shingle: np.ndarray, size: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -252,30 +311,49 @@ def _text_classes(docs: DataFrame, threshold: float, shingle: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counted = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(profile, _PROFILE_SCHEMA), "shingle-profiles")
     profiles = counted.where("place is null").select("doc_id", "text_hash", "n_shingles", "node")
-    levels = frequency_levels(counted.where("place is not null").select("place", "counts"))
-    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, math.ceil(total * (1 - threshold) / _PAIRS_PER_BUCKET))
+    rows, total = profiles.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    widespread = widespread_counters(counted.where("place is not null").select("place", "counts"), rows, total)
+    buckets = max(1, math.ceil(2 * total * (1 - threshold) / _PAIRS_PER_BUCKET))
 
-    def rare(batches):
-        held, waiting = [], 0
-        for batch in words.small_batches(batches, "text"):
+    def dealt(keys: np.ndarray) -> np.ndarray:
+        return (words.mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+    def post(batches):
+        for batch in words.small_batches(batches, "text", 16 << 20):
             keys, starts, ids = shingle_sets(batch.column("text"), shingle)
-            first, owner = first_shingles(keys, starts, levels, threshold)
-            size = np.log(np.maximum(np.diff(starts), 1)) / -math.log(min(threshold, 0.99)) * _SIZE_STEPS
-            held.append((first, size.astype(np.int16)[owner], ids[owner]))
-            waiting += len(first)
-            if waiting > 2 * _PAIRS_PER_BUCKET:
-                yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
-                held, waiting = [], 0
-        if waiting:
-            yield from _dealt(*map(np.concatenate, zip(*held)), buckets)
+            at, sets, late = posted_shingles(keys, starts, widespread, threshold)
+            once = np.zeros(len(ids), bool)
+            once[np.unique(ids, return_index=True)[1]] = True
+            at, sets, late = at[once[sets]], sets[once[sets]], late[once[sets]]
+            # Nobody counts the holders of widespread shingles; these go with their set, to buckets below zero.
+            keys, ids = keys[at].view(np.int64), ids[sets]
+            yield _rows(np.where(late, -1 - dealt(ids), dealt(keys)), shingle=keys, node=ids, size=np.diff(starts)[sets].astype(np.int32))
+
+    def share(table: pa.Table) -> pa.Table:
+        posted = _flat(table, "shingle", "node", "size")
+        if table.column("bucket")[0].as_py() < 0:
+            posted.append(np.full(len(posted[0]), np.iinfo(np.int32).max, np.int32))
+        else:
+            posted = shared_postings(*posted, threshold)
+        return pa.Table.from_batches([_rows(dealt(posted[1]), **dict(zip(("shingle", "node", "size", "holders"), posted)))])
+
+    def choose(table: pa.Table) -> pa.Table:
+        keys, ids, size, holders = _flat(table, "shingle", "node", "size", "holders")
+        new = np.unique(words.mix(ids.view(np.uint64)) ^ keys.view(np.uint64), return_index=True)[1]
+        at = new[rarest_shared(keys[new], ids[new], size[new], holders[new], threshold)]
+        step = np.log(size[at]) / -math.log(min(threshold, 0.99)) * _SIZE_STEPS
+        return pa.Table.from_batches(_dealt(keys[at], step.astype(np.int16), ids[at], buckets), pair_schema)
 
     def match(table: pa.Table) -> pa.Table:
-        first, size, node = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("shingle", "size", "node"))
+        first, size, node = _flat(table, "shingle", "size", "node")
         a, b = _matched(first, size, node) if table.column("bucket")[0].as_py() >= 0 else (first, node)
         return pa.table({"a": a, "b": b})
 
-    candidates = (texts.mapInArrow(rare, _PAIR_SCHEMA).groupBy("bucket").applyInArrow(match, "a bigint, b bigint"))
+    pair_schema = pa.schema([("bucket", pa.int32()), *((c, pa.list_(t)) for c, t in (
+        ("shingle", pa.int64()), ("size", pa.int16()), ("node", pa.int64())))])
+    candidates = (texts.mapInArrow(post, _POSTED_SCHEMA).groupBy("bucket").applyInArrow(share, _SHARED_SCHEMA)
+                  .groupBy("bucket").applyInArrow(choose, _PAIR_SCHEMA)
+                  .groupBy("bucket").applyInArrow(match, "a bigint, b bigint"))
     groups = connected_components(candidates)
     links = _links(texts, profiles, groups, threshold, shingle)
     classes = connected_components(links)
