@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlens.llm.curriculum import schedule, word_count
+from spinlens.llm.fill_middle import fill_in_middle, original_text
 from spinlens.llm.imatch import compare_with_edits
 from spinlens.llm.interpolated_lm import score_texts
 from spinlens.llm.packing import pack_documents
 from spinlens.llm.pseudonyms import pseudonymise
+from spinlens.llm.quality_classifier import score_quality
+from spinlens.llm.ranked_search import best_documents
 from spinlens.llm.severity import grade_toxicity
 from spinlens.llm.shingle_join import similar_documents
 from spinlens.llm.store import stored
@@ -70,3 +73,25 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start, length and checksum of each document in the token files, read back from them."""
     return tokenized_documents(_table(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def middles_filled_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with checksums of the new text and of the old one rebuilt from it."""
+    cut = fill_in_middle(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    rebuilt = original_text(F.col("fim_text"), F.col("form"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("fim_text", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of all documents, learned from a part of the labels; the others are held out for evaluation."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "n_chars")
+    scored = score_quality(docs, _table(spark, source_dir, "labels"), usable=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return best_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

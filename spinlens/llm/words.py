@@ -22,6 +22,8 @@ _BYTE_VALUE_LOWER = _BYTE_VALUE.copy()
 _BYTE_VALUE_LOWER[65:91] = _BYTE_VALUE[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between search terms: all ASCII characters but letters and digits.
+NOT_ALPHANUMERIC = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -69,11 +71,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix(out)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of words before it (plus the total)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of words before it (plus the total).
+
+    `gap` says of each byte value whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _IS_SPACE[data]
+    space = gap[data]
     before = np.empty(len(data) + 1, dtype=bool)
     before[0] = True
     before[1:] = space
@@ -86,10 +91,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and where each text's words start (plus the total)."""
     data, offsets = text_bytes(texts)
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = word_spans(data, offsets, gap)
     return hash_spans(data, starts, ends, lower), first
 
 
