@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlens.operators import activity, churn, cohorts, first_day, prepare, quality, reports, segments
+from spinlens.operators import (activity, churn, cohorts, first_day, lifecycle, monitoring, prepare, quality, reports,
+                                segments, value)
 from spinlens.plans import incremental, ingest, marts as mart_plans, model, studies
 from spinlens import schemas
 from spinlens.session import work_dir
@@ -412,3 +413,40 @@ def first_day_return_model(spark, source_dir, split=MODEL_SPLIT, out_dir=None):
     records = prepare.fdr_records(_marts(spark, source_dir).player_days, censor=True)
     return model.first_day_return_model(records, split, out_dir or work_dir(spark, "return-model"))
 
+
+# ---- monitoring --------------------------------------------------------------
+
+def daily_figure_revisions(spark, source_dir):
+    return monitoring.daily_figure_revisions(Extracts(spark, source_dir).normal_rows)
+
+
+def daily_health_check(spark, source_dir):
+    m = _marts(spark, source_dir)
+    return monitoring.daily_health_check(m.player_days, m.ex.game_sources)
+
+
+def payout_rate_check(spark, source_dir):
+    return monitoring.payout_rate_check(Extracts(spark, source_dir).normal_rows)
+
+
+# ---- players' time and value -------------------------------------------------
+
+def churn_destinations(spark, source_dir):
+    ex = Extracts(spark, source_dir)
+    return lifecycle.churn_destinations(ex.cohort_daily, ex.normal_rows)
+
+
+def player_survival(spark, source_dir):
+    return lifecycle.player_survival(Extracts(spark, source_dir).cohort_daily)
+
+
+def weekly_player_flow(spark, source_dir):
+    return lifecycle.weekly_player_flow(activity.daily_rows(Extracts(spark, source_dir)))
+
+
+def player_value_curve(spark, source_dir):
+    return value.player_value_curve(Extracts(spark, source_dir).normal_rows)
+
+
+def bet_concentration(spark, source_dir):
+    return value.bet_concentration(player_totals(spark, source_dir))

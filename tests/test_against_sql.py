@@ -7,8 +7,8 @@ import pytest
 from compare import compare
 from conftest import data_root
 from spinlens import jobs
-from spinlens.operators import (activity_sql, churn_sql, cohorts_sql, first_day_sql, prepare_sql,
-                                quality_sql, reports_sql, segments_sql)
+from spinlens.operators import (activity_sql, churn_sql, cohorts_sql, first_day_sql, lifecycle_sql, monitoring_sql,
+                                prepare_sql, quality_sql, reports_sql, segments_sql, value_sql)
 from spinlens.plans import incremental_sql, ingest_sql, marts_sql
 
 # (job, statement, ordered)
@@ -83,6 +83,14 @@ CASES = {
     "first_day_rollforward": (jobs.first_day_rollforward, incremental_sql.FIRST_DAY_ROLLFORWARD, False),
     "refresh_marts": (jobs.refresh_marts, marts_sql.REFRESH_MARTS, False),
     "export_marts": (jobs.export_marts, marts_sql.EXPORT_MARTS, False),
+    "daily_figure_revisions": (jobs.daily_figure_revisions, monitoring_sql.DAILY_FIGURE_REVISIONS, False),
+    "daily_health_check": (jobs.daily_health_check, monitoring_sql.DAILY_HEALTH_CHECK, False),
+    "payout_rate_check": (jobs.payout_rate_check, monitoring_sql.PAYOUT_RATE_CHECK, False),
+    "churn_destinations": (jobs.churn_destinations, lifecycle_sql.CHURN_DESTINATIONS, False),
+    "player_survival": (jobs.player_survival, lifecycle_sql.PLAYER_SURVIVAL, False),
+    "weekly_player_flow": (jobs.weekly_player_flow, lifecycle_sql.WEEKLY_PLAYER_FLOW, False),
+    "player_value_curve": (jobs.player_value_curve, value_sql.PLAYER_VALUE_CURVE, False),
+    "bet_concentration": (jobs.bet_concentration, value_sql.BET_CONCENTRATION, False),
 }
 
 
