@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spinlens.sources.sinks import committed_children
+
 BATCH_COL = "batch_id"
 
 
@@ -31,8 +33,10 @@ def changelog_sink(root: str, prepare: Callable[[DataFrame, int], DataFrame] | N
 
 
 def read_changelog(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All emitted rows with the batch id that emitted them."""
+    """All emitted rows with the batch id that emitted them; none before the first batch was written."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    if not committed_children(spark, root, f"{BATCH_COL}="):
+        return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", root).parquet(root)
 
 

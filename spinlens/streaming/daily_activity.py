@@ -1,12 +1,12 @@
 """Daily active players and betting cells kept current while wide-extract files land.
 
-Two queries run over the same stream. A stateful aggregation keeps per-cell
-sums and non-NULL counts of the measures in the checkpointed state store
-(combined map-side before its shuffle) and writes each batch's updated cells
-to a changelog. A second query keeps exact distinct player counts per cell
-with per-batch pair tables (see ``distinct``), so a player with a very large
-share of the rows is never gathered in one task. Late rows update old cells;
-a restart continues where the last committed batch ended.
+Each micro-batch writes its own sums and non-NULL counts of the measures per
+cell, and the increase of the exact distinct player counts (see ``distinct``).
+The current cells are the sums over all batches that wrote both, so a reader
+never sees players of one state beside bets of another. Both are combined
+map-side, so a player with a very large share of the rows is never gathered in
+one task. Late rows update old cells; a restart continues where the last
+committed batch ended.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from spinlens import schemas
 from spinlens.functions import ratio
-from spinlens.streaming.changelog import changelog_sink, latest, run_available
+from spinlens.sources.sinks import committed_children
+from spinlens.streaming.changelog import BATCH_COL, changelog_sink, read_changelog, run_available
 from spinlens.streaming.distinct import distinct_count_sink, distinct_counts
 from spinlens.streaming.sources import landing_stream, normal_stream_rows
 
@@ -40,26 +41,31 @@ def cell_sums(rows: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_dir: str,
           max_files_per_trigger: int | None = 1) -> list:
-    """Start both aggregations with an available-now trigger; returns the running queries."""
+    """Start the query with an available-now trigger; returns it in a list."""
     root = out_dir.rstrip("/")
     rows = normal_stream_rows(landing_stream(spark, landing_dir, "mode_stats", max_files_per_trigger),
                               game_sources)
-    sums = (cell_sums(rows).writeStream.outputMode("update")
-            .foreachBatch(changelog_sink(f"{root}/sums"))
-            .option("checkpointLocation", f"{root}/_checkpoints/sums")
-            .trigger(availableNow=True).start())
-    players = (rows.writeStream
-               .foreachBatch(distinct_count_sink(spark, f"{root}/players", CELL, "player_id"))
-               .option("checkpointLocation", f"{root}/_checkpoints/players")
-               .trigger(availableNow=True).start())
-    return [sums, players]
+    count_players = distinct_count_sink(spark, f"{root}/players", CELL, "player_id")
+    add_sums = changelog_sink(f"{root}/sums", lambda batch, _: cell_sums(batch))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # The sums come last: a batch counts once they are written.
+        count_players(batch, batch_id)
+        add_sums(batch, batch_id)
+
+    return [rows.writeStream.foreachBatch(process)
+            .option("checkpointLocation", f"{root}/_checkpoints/cells")
+            .trigger(availableNow=True).start()]
 
 
 def current_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current value of every cell: latest sums joined with latest player counts."""
+    """The value of every cell after the last batch that was written whole."""
     root = out_dir.rstrip("/")
-    sums = latest(spark, f"{root}/sums", SUMS, CELL)
-    players = distinct_counts(spark, f"{root}/players", CELL_SCHEMA, "player_count")
+    batches = committed_children(spark, f"{root}/sums", f"{BATCH_COL}=")
+    until = int(batches[-1].split("=")[1]) if batches else -1
+    sums = (read_changelog(spark, f"{root}/sums", SUMS).where(F.col(BATCH_COL) <= until)
+            .groupBy(*CELL).agg(*(F.sum(c).alias(c) for c in SUMS.names[len(CELL):])))
+    players = distinct_counts(spark, f"{root}/players", CELL_SCHEMA, "player_count", until)
     cond = [sums[c].eqNullSafe(players[c]) for c in CELL]
     j = sums.join(players, cond[0] & cond[1] & cond[2], "inner")
     return j.select(sums["date"], sums["game_id"], sums["domain"], "player_count",

@@ -59,8 +59,10 @@ def distinct_count_sink(spark: SparkSession, root: str, cell: Sequence[str], ite
     return write
 
 
-def distinct_counts(spark: SparkSession, root: str, cell_schema: T.StructType, name: str) -> DataFrame:
-    """Current distinct count per cell: the sum of every batch's increase."""
+def distinct_counts(spark: SparkSession, root: str, cell_schema: T.StructType, name: str, until: int | None = None) -> DataFrame:
+    """Distinct count per cell: the sum of every batch's increase, up to the batch `until` if given."""
     schema = T.StructType([*cell_schema.fields, T.StructField("added", T.LongType())])
     deltas = read_changelog(spark, f"{root.rstrip('/')}/deltas", schema)
+    if until is not None:
+        deltas = deltas.where(F.col(BATCH_COL) <= until)
     return deltas.groupBy(*cell_schema.names).agg(F.sum("added").cast("bigint").alias(name))

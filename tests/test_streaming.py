@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from fixtures import DOMAIN, GAME, game_sources_rows
 from spinlens import schemas
 from spinlens.session import work_dir
@@ -82,3 +84,27 @@ def test_upserts_keep_the_newest_delivery(spark):
     rows = upserts.player_daily_stream_upsert(spark, landing, sources, out).collect()
     assert [(r.spins, r.loaded_at.day) for r in rows] == [(3, 6)]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("job", [daily_activity.daily_activity_stream, first_days.first_day_stream])
+def test_streams_without_a_matching_row_are_empty(spark, job):
+    work = work_dir(spark, "stream-test")
+    sources = spark.createDataFrame(game_sources_rows(), schemas.GAME_SOURCES)
+    _land(spark, f"{work}/landing", 1, [_ms(1, 3, mode="FreeGame")], schemas.MODE_STATS)
+    assert job(spark, f"{work}/landing", sources, f"{work}/out").count() == 0
+
+
+def test_cells_with_only_late_rows_have_no_players(spark):
+    work = work_dir(spark, "stream-test")
+    sources = spark.createDataFrame(game_sources_rows(), schemas.GAME_SOURCES)
+    _land(spark, f"{work}/landing", 1, [_ms(1, 3, loaded_day=9), _ms(2, 3, loaded_day=9)], schemas.MODE_STATS)
+    found = late_rows.late_rows_watermark(spark, f"{work}/landing", sources, f"{work}/out").collect()
+    assert [(r.date.day, r.player_count, r.late_rows) for r in found] == [(3, 0, 2)]
+
+
+def test_upserts_without_a_matching_row_are_empty(spark):
+    work = work_dir(spark, "stream-test")
+    none = spark.createDataFrame([], schemas.GAME_SOURCES)
+    row = (GAME, 1, dt.date(2026, 1, 3), DOMAIN, 5, 1.0, 0.9, 1.0, 10.0, 10.0, 0, 0, 1, 1, dt.datetime(2026, 1, 4))
+    _land(spark, f"{work}/landing", 1, [row], schemas.PLAYER_DAILY)
+    assert upserts.player_daily_stream_upsert(spark, f"{work}/landing", none, f"{work}/out").count() == 0
