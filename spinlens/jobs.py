@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlens.operators import (activity, churn, cohorts, first_day, lifecycle, monitoring, prepare, quality, reports,
+from spinlens.operators import (activity, churn, cohorts, first_day, lifecycle, monitoring, paths, prepare, quality, reports,
                                 segments, value)
-from spinlens.plans import incremental, ingest, marts as mart_plans, model, studies
+from spinlens.plans import active_players, churn_model, incremental, ingest, marts as mart_plans, model, studies
 from spinlens import schemas
 from spinlens.session import work_dir
 from spinlens.sources.extracts import Extracts
@@ -25,6 +25,7 @@ SERIES_FROM, SERIES_TO = "2026-03-20", "2026-04-30"
 DAY1_START, DAY1_END = "2026-03-16", "2026-04-30"
 UPSERT_SPLIT = "2026-04-15 00:00:00"
 MODEL_SPLIT = "2026-04-15"
+CHURN_TRAINING_DAY, CHURN_SCORED_DAY = "2026-04-20", "2026-05-02"
 
 
 def _marts(spark: SparkSession, source_dir: str) -> mart_plans.Marts:
@@ -450,3 +451,18 @@ def player_value_curve(spark, source_dir):
 
 def bet_concentration(spark, source_dir):
     return value.bet_concentration(player_totals(spark, source_dir))
+
+
+def play_sequences(spark, source_dir):
+    return paths.play_sequences(activity.daily_rows(Extracts(spark, source_dir)))
+
+
+def active_players_any_period(spark, source_dir, out_dir=None):
+    path = f"{out_dir or work_dir(spark, 'active-players')}/daily_players"
+    active_players.store_daily_players(activity.daily_rows(Extracts(spark, source_dir)), path)
+    return active_players.active_players(active_players.stored_daily_players(spark, path))
+
+
+def churn_risk_model(spark, source_dir, last_training_day=CHURN_TRAINING_DAY, scored_day=CHURN_SCORED_DAY, out_dir=None):
+    return churn_model.churn_risk_model(Extracts(spark, source_dir).cohort_daily, last_training_day, scored_day,
+                                        out_dir or work_dir(spark, "churn-model"))

@@ -13,7 +13,7 @@ from spinlens import jobs
 
 WRITING = {"refresh_marts", "export_marts", "ingest_mode_stats", "ingest_player_daily", "ingest_cohort_base",
            "first_day_csv_export", "first_day_json_summary", "fdr_varx_json_report", "upsert_daily_marts",
-           "first_day_rollforward", "first_day_return_model"}
+           "first_day_rollforward", "first_day_return_model", "active_players_any_period", "churn_risk_model"}
 READ_ONLY = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == "spinlens.jobs" and not n.startswith("_") and n not in WRITING)
 
