@@ -11,6 +11,7 @@ from spinlens.llm.curriculum import schedule, word_count
 from spinlens.llm.fill_middle import fill_in_middle, original_text
 from spinlens.llm.imatch import compare_with_edits
 from spinlens.llm.interpolated_lm import score_texts
+from spinlens.llm.labelled_urls import labelled_urls
 from spinlens.llm.packing import pack_documents
 from spinlens.llm.pseudonyms import pseudonymise
 from spinlens.llm.quality_classifier import score_quality
@@ -20,12 +21,21 @@ from spinlens.llm.shingle_join import similar_documents
 from spinlens.llm.store import stored
 from spinlens.llm.target_ratio import judge_quality
 from spinlens.llm.token_files import tokenized_documents
+from spinlens.llm.url_filter import judge_urls
+
+#: Verdict, host and start of the path; the longest rule that fits decides.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict on the url of every page."""
+    return judge_urls(_table(spark, source_dir, "pages"), labelled_urls(spark), URL_RULES)
+
+
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents, of their edited versions, and how alike those and neighbours are."""
     return compare_with_edits(_table(spark, source_dir, "documents"))

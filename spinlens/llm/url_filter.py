@@ -41,9 +41,11 @@ def fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 def _ngrams(host: Column, path: Column, size: int) -> Column:
     """Character n-grams of host and path, kept apart by a prefix, with marks at both ends."""
     def of(text: Column, prefix: str) -> Column:
-        marked = F.concat(F.lit("^"), text, F.lit("$"))
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(marked) - (size - 1), F.lit(1))),
-                           lambda i: F.concat(F.lit(prefix), F.substring(marked, i, F.lit(size))))
+        # The array of characters is named by an outer function, or it would be built anew for every n-gram.
+        chars = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
+        return F.flatten(F.transform(F.array(chars), lambda c: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(c) - (size - 1), F.lit(1))),
+            lambda i: F.concat(F.lit(prefix), F.array_join(F.slice(c, i, F.lit(size)), "")))))
 
     return F.concat(of(host, "h"), of(path, "p"))
 
@@ -53,16 +55,19 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule], siz
 
     `labelled` has columns url and blocked (1 or 0) and should be small: the
     classifier is fitted to all of it. The longest fitting rule decides; without
-    one the classifier does. A NULL url, or one without ://, has an empty host
-    and path.
+    one the classifier does. Without labelled URLs it blocks none and the
+    probability is 0. A NULL url, or one without ://, has an empty host and path.
     """
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=features, binary=True)
     examples = labelled.select(_ngrams(host_of(F.col("url")), path_of(F.col("url")), size).alias("ngrams"),
                                F.col("blocked").cast("double").alias("label")).where("label is not null")
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(hashing.transform(examples))
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    scored = model.transform(hashing.transform(parts.withColumn("ngrams", _ngrams(F.col("host"), F.col("path"), size))))
-    chance = F.get(vector_to_array("probability"), F.lit(1)) if model.numClasses > 1 else F.lit(0.0)
+    if examples.isEmpty():
+        scored, chance = parts, F.lit(0.0)
+    else:
+        model = LogisticRegression(maxIter=50, regParam=0.01).fit(hashing.transform(examples))
+        scored = model.transform(hashing.transform(parts.withColumn("ngrams", _ngrams(F.col("host"), F.col("path"), size))))
+        chance = F.get(vector_to_array("probability"), F.lit(1)) if model.numClasses > 1 else F.lit(0.0)
     return (scored.withColumn("found", fitting_rule(rules, F.col("host"), F.col("path"))).withColumn("block_probability", chance)
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")).alias("verdict"),

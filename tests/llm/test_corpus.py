@@ -18,6 +18,7 @@ from spinlens.llm import token_files
 from spinlens.llm.curriculum import mixed_documents, schedule
 from spinlens.llm.imatch import compare_with_edits
 from spinlens.llm.interpolated_lm import score_texts
+from spinlens.llm.labelled_urls import labelled_urls
 from spinlens.llm.packing import pack_documents
 from spinlens.llm.pseudonyms import pseudonymise
 from spinlens.llm.severity import grade_toxicity
@@ -231,6 +232,38 @@ def test_longest_url_rule_wins(spark):
     assert found[3][2:] == (None, "block") and found[6][2:] == (None, "allow") and found[4][:3] == found[5][:3] == ("", "", None)
 
 
+def test_urls_are_split_and_judged_as_by_plain_rules(spark):
+    rng = random.Random(9)
+    rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+    # Odd URLs: NULL, no scheme, two schemes, no path, a port, capitals, line breaks, one of 100,000 characters.
+    urls = [None, "", "x", "http://", "//a.net/", "a://b.Org/fr/x?u=://c", "http://NET", "http://net?x", "http://a.example.net:80/en/",
+            "http://example.com/de", "http://myexample.com/de/", "http://a\n.org/fr/\n#", "http://long.example/" + "ab" * 50_000]
+    urls += [f"http://{rng.choice(['', 'a.', 'b-'])}{rng.choice(['example.net', 'example.com', 'x.org', 'net'])}{rng.choice(['/en/', '/de/', '/fr/', '?', '#'])}{k}" for k in range(100)]
+
+    def expected(url: str | None) -> tuple:
+        rest = (url or "").split("://", 1)[1] if "://" in (url or "") else ""
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
+        fits = [(len(h + p), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return host, path, max(fits)[1] if fits else None, max(fits)[2] if fits else None
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    for r in judge_urls(pages, labelled_urls(spark), rules).collect():
+        host, path, rule, verdict = expected(urls[r.page_id])
+        assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if rule else ["allow", "block"])
+    assert judge_urls(pages.limit(0), labelled_urls(spark), rules).count() == 0
+    unlabelled = judge_urls(pages, labelled_urls(spark).limit(0), rules).where("rule is null").select("verdict", "block_probability").distinct()
+    assert [tuple(r) for r in unlabelled.collect()] == [("allow", 0.0)]
+
+
+def test_classifier_knows_kinds_of_hosts_it_has_not_seen(spark):
+    pages = spark.createDataFrame([(1, "http://casino-gold.example.org/de/7"), (2, "https://adult-films.example/en/1"), (3, "http://pills-now.example/"),
+                                   (11, "https://blog.fishing.example.org/en/7"), (12, "http://history.example/wiki/Glass"), (13, "http://www.thonth.example.com/en/881")],
+                                  "page_id int, url string")
+    assert {r.page_id for r in judge_urls(pages, labelled_urls(spark), []).where("verdict = 'block'").collect()} == {1, 2, 3}
+
+
 @pytest.mark.parametrize("operator", [similar_documents, score_texts, compare_with_edits, mixed_documents, lambda d: pseudonymise(d, "k"),
                                       lambda d: pack_documents(d, tokenizer_file("word_bpe_49k.json")),
                                       lambda d: token_files.tokenized_documents(d, tokenizer_file("byte_bpe_50k.json"))])
