@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlens.llm.columns import set_aside
 from spinlens.llm.store import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -99,7 +100,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     No text is cut: where the schedule takes a part of a copy, the mix has the
     whole copy if that part is half of it or more, and else leaves it out. So
     each source comes as near to its target as its last document allows.
+    Columns other than doc_id, source and text are carried along, whatever their names.
     """
-    copies = schedule(docs, **options).select("*", F.posexplode("positions").alias("copy", "position"))
+    packed, unpacked = set_aside(docs, "doc_id", "source", "text")
+    copies = schedule(packed, **options).select("*", F.posexplode("positions").alias("copy", "position"))
     left = F.col("taken") - F.col("copy") * F.col("size")
-    return copies.where(2 * left >= F.col("size")).orderBy("position", "doc_id").select(*docs.columns)
+    return copies.where(2 * left >= F.col("size")).orderBy("position", "doc_id").transform(unpacked)

@@ -14,7 +14,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlens.llm import words
@@ -22,6 +23,7 @@ from spinlens.llm import words
 #: One term in so many is in a lexicon of each level; a level has SLOTS lexicons.
 RATES = (4, 16, 64, 256, 1024)
 SLOTS = 32
+_NO_ID = -(1 << 63)
 
 
 def _distinct_terms(texts: pa.Array) -> list[np.ndarray]:
@@ -124,28 +126,42 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where((a == b).all(axis=(1, 2)), 1.0, share)
 
 
-def with_next(docs: DataFrame, columns: list[str], documents_per_bucket: int = 4096) -> DataFrame:
+def range_bounds(docs: DataFrame, documents_per_range: int = 4096) -> np.ndarray:
+    """Bounds that cut the documents into ranges of doc_id of about equal size, however the ids are spread.
+
+    There are at most 65,536 ranges; in a larger corpus they hold more, and
+    Spark sorts each on disk. Rows without a doc_id count as below all ids.
+    """
+    ids = docs.select(_place(F.col("doc_id")).cast("double").alias("id"))
+    ranges = min(65_536, math.ceil(ids.count() / documents_per_range))
+    if ranges < 2:
+        return np.zeros(0)
+    return np.unique(ids.approxQuantile("id", [k / ranges for k in range(1, ranges)], 0.1 / ranges))
+
+
+def _place(doc_id: Column) -> Column:
+    return F.coalesce(doc_id.cast("bigint"), F.lit(_NO_ID))
+
+
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add next_<column> of the document that follows in descending doc_id; the first follows the last.
 
-    Documents are dealt into ranges of doc_id, and the first document of each
-    range is also sent to the range before it, so no task orders all of them.
-    There are at most 65,536 ranges, which bounds the table of first documents.
+    docs has the number of each document's range in column bucket. The first
+    document of each range is also sent to the range before it, so no task
+    orders all of them. Rows without a doc_id come last; rows with equal ids
+    are in order of `columns`.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    ranges = min(65536, math.ceil(n / documents_per_bucket)) or 1
-    width = max(1.0, (float(high or 0) - float(low or 0) + 1) / ranges)
-    bucket = F.floor((F.col("doc_id").cast("double") - F.lit(float(low or 0))) / F.lit(width)).cast("int")
-    tops = docs.select("doc_id").groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("doc_id"))
+    placed = docs.withColumn("place", _place(F.col("doc_id")))
+    tops = placed.groupBy("bucket").agg(F.max("place").alias("place"))
     order = Window.orderBy("bucket")
-    tops = tops.select("doc_id", F.coalesce(F.lead("bucket").over(order), F.first("bucket").over(
+    tops = tops.select("place", F.coalesce(F.lead("bucket").over(order), F.first("bucket").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("also"))
-    dealt = (docs.join(F.broadcast(tops), "doc_id", "left")
-             .withColumn("to", F.explode(F.when(F.col("also").isNull(), F.array(F.struct(bucket.alias("bucket"), F.lit(0).alias("extra"))))
-                                         .otherwise(F.array(F.struct(bucket.alias("bucket"), F.lit(0).alias("extra")),
-                                                            F.struct(F.col("also").alias("bucket"), F.lit(1).alias("extra")))))))
-    following = Window.partitionBy("to.bucket").orderBy("to.extra", F.desc("doc_id"), *columns)
+    own, copy = (F.struct(F.col(c).alias("bucket"), F.lit(extra).alias("extra")) for extra, c in enumerate(("bucket", "also")))
+    dealt = (placed.join(F.broadcast(tops), "place", "left")
+             .withColumn("to", F.explode(F.when(F.col("also").isNull(), F.array(own)).otherwise(F.array(own, copy)))))
+    following = Window.partitionBy("to.bucket").orderBy("to.extra", F.desc("place"), *columns)
     return (dealt.select("*", *(F.lead(c).over(following).alias(f"next_{c}") for c in columns))
-            .where("to.extra = 0").drop("to", "also"))
+            .where("to.extra = 0").drop("to", "also", "place", "bucket"))
 
 
 def compare_with_edits(docs: DataFrame, least: float = 0.001, most: float = 0.05) -> DataFrame:
@@ -153,18 +169,20 @@ def compare_with_edits(docs: DataFrame, least: float = 0.001, most: float = 0.05
 
     The edited version ends with the beginning of the next document (in
     descending doc_id) in place of the text's own last third. NULL texts are
-    empty. Columns: doc_id, n_chars, edited_sha256, fingerprint,
+    empty, and rows without a doc_id follow all others. Columns: doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next.
     """
-    lexicon = band_lexicon(docs, least, most)
+    lexicon, bounds = band_lexicon(docs, least, most), range_bounds(docs)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def mark(batches):
         for batch in words.small_batches(batches, "text"):
             marks = fingerprints(batch.column("text"), lexicon)
+            place = pc.fill_null(batch.column("doc_id"), _NO_ID).to_numpy().astype(np.float64)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x.tobytes() for x in marks], pa.binary())], ["doc_id", "text", "mark"])
+                [*batch.columns, pa.array(np.searchsorted(bounds, place, side="right"), pa.int32()),
+                 pa.array([x.tobytes() for x in marks], pa.binary())], ["doc_id", "text", "bucket", "mark"])
 
     def compare(batches):
         for batch in words.small_batches(batches, "edited"):
@@ -178,7 +196,7 @@ def compare_with_edits(docs: DataFrame, least: float = 0.001, most: float = 0.05
 
     n, tail = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail))
-    pairs = (with_next(texts.mapInArrow(mark, "doc_id bigint, text string, mark binary"), ["text", "mark"])
+    pairs = (with_next(texts.mapInArrow(mark, "doc_id bigint, text string, bucket int, mark binary"), ["text", "mark"])
              .select("doc_id", n.cast("bigint").alias("n_chars"), "mark", "next_mark", edited.alias("edited"))
              .withColumn("edited_sha256", F.sha2("edited", 256)))
     result = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -13,8 +14,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_duplicates
-from spinlens.llm import token_files
+from corpus_pipeline import STAGES, drop_near_duplicates
+from spinlens.llm import imatch, token_files
 from spinlens.llm.curriculum import mixed_documents, schedule
 from spinlens.llm.imatch import compare_with_edits
 from spinlens.llm.interpolated_lm import score_texts
@@ -264,6 +265,37 @@ def test_classifier_knows_kinds_of_hosts_it_has_not_seen(spark):
     assert {r.page_id for r in judge_urls(pages, labelled_urls(spark), []).where("verdict = 'block'").collect()} == {1, 2, 3}
 
 
+def test_extra_columns_pass_through_every_stage(spark, tmp_path):
+    names = ["start", "rank", "weight", "position", "copy", "words_before", "of", "size", "target", "taken", "text_hash", "toxic", "positions",
+             "expected_severity", "n_personal", "class", "node", "set_aside", "a.b"]
+    rows = [(k, f"text {k} " + " ".join(f"w{k}x{j}" for j in range(20)), "s", *(f"{c}{k}" for c in names)) for k in range(6)]
+    docs = spark.createDataFrame([*rows, (None, None, None, *names)], ["doc_id", "text", "source", *names])
+    spark.createDataFrame([(1, 0, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        found = {tuple(r) for r in kept.collect()}
+        assert found <= {tuple(r) for r in docs.collect()} and len(found) >= 5, name
+
+
+@pytest.mark.parametrize("spread", ["dense", "clustered", "repeated"])
+def test_fingerprints_compare_each_document_with_the_next(spark, monkeypatch, spread):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["ab", "cé", "中d", "e", "f\n", "gh"], k=rng.randint(0, 40))) for _ in range(60)]
+    ids = {"dense": range(60), "clustered": [*range(50), *(10**15 + k * k for k in range(10))], "repeated": [k // 20 for k in range(60)]}[spread]
+    rows = [*zip(ids, texts), (None, "no id"), (-5, None)]
+    real = imatch.range_bounds
+    monkeypatch.setattr(imatch, "range_bounds", lambda docs: real(docs, 7))
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    # In descending order of ids, the row without one last, and then from the start again.
+    ordered = sorted(((k, t or "") for k, t in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1].encode()))
+    expected = collections.Counter()
+    for (k, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        tail = len(text) // 3
+        expected[k, len(text), hashlib.sha256((text[:len(text) - tail] + following[:tail]).encode()).hexdigest()] += 1
+    assert collections.Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in found) == expected
+
+
 @pytest.mark.parametrize("operator", [similar_documents, score_texts, compare_with_edits, mixed_documents, lambda d: pseudonymise(d, "k"),
                                       lambda d: pack_documents(d, tokenizer_file("word_bpe_49k.json")),
                                       lambda d: token_files.tokenized_documents(d, tokenizer_file("byte_bpe_50k.json"))])
