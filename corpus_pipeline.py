@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, source_dir), where docs is what the stage before
 it kept, and returns a DataFrame that is written before the next one reads it.
+All columns of the documents, whatever their names, pass unchanged through every
+stage but the last.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinlens.llm.columns import set_aside
 from spinlens.llm.curriculum import mixed_documents
 from spinlens.llm.packing import pack_documents
 from spinlens.llm.pseudonyms import pseudonymise
@@ -22,7 +25,8 @@ from spinlens.llm.store import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out documents that are graded as toxic."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return grade_toxicity(docs, labels).where("not toxic").select(*docs.columns)
+    packed, unpacked = set_aside(docs, "doc_id", "text")
+    return unpacked(grade_toxicity(packed, labels).where("not toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,13 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
     Texts that share a doc_id are judged each on its own. Repeated rows are kept once. Documents without a doc_id are only compared for equal texts.
     """
-    hashed = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
-    return hashed.join(surplus_documents(docs), ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    packed, unpacked = set_aside(docs, "doc_id", "text")
+    hashed = packed.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    return unpacked(hashed.join(surplus_documents(packed), ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms, keyed by the environment variable PSEUDONYM_KEY."""
-    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "")).select(*docs.columns)
+    packed, unpacked = set_aside(docs, "doc_id", "text")
+    return unpacked(pseudonymise(packed, os.environ.get("PSEUDONYM_KEY", "")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
