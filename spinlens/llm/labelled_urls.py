@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Advertising, gambling, adult, pharmacy-spam, scam and malware pages.
 BLOCKED = """
@@ -91,9 +92,10 @@ NEUTRAL_PATHS = ("", "/", "/en/20311", "/de/11844.html", "/fr/14072/", "/es/4012
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """Columns url and blocked (1 or 0)."""
-    rows = []
-    for blocked, urls in ((1, BLOCKED), (0, ALLOWED)):
-        for url in urls:
-            host = "/".join(url.split("/")[:3])
-            rows += [(url, blocked), *((host + path, blocked) for path in NEUTRAL_PATHS)]
-    return spark.createDataFrame(rows, "url string, blocked int")
+    def listed(urls: list[str], blocked: int) -> DataFrame:
+        own = spark.range(1).select(F.explode(F.split(F.lit("\n".join(urls)), "\n")).alias("url"))
+        host = F.regexp_extract("url", "^[^/]*//[^/]*", 0)
+        paths = F.array("url", *(F.concat(host, F.lit(path)) for path in NEUTRAL_PATHS))
+        return own.select(F.explode(paths).alias("url"), F.lit(blocked).alias("blocked"))
+
+    return listed(BLOCKED, 1).unionByName(listed(ALLOWED, 0))
