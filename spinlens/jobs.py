@@ -17,6 +17,7 @@ from spinlens.plans import active_players, churn_model, incremental, ingest, mar
 from spinlens import schemas
 from spinlens.session import work_dir
 from spinlens.sources.extracts import Extracts
+from spinlens.sources.sinks import stored
 
 # Dashboard and study parameters used when a job is run without arguments.
 DASHBOARD_GAME = "320001"
@@ -189,7 +190,8 @@ def fdr_coverage(spark, source_dir):
 
 def fdr_group_summary(spark, source_dir):
     m = _marts(spark, source_dir)
-    return first_day.fdr_group_summary(prepare.fdr_records(m.player_days, censor=False), m.flagged)
+    records = first_day.outcome_records(prepare.fdr_records(m.player_days, censor=False), m.flagged)
+    return first_day.fdr_group_summary(stored(records, "first-day-records"))
 
 
 def fdr_spin_shares(spark, source_dir):
@@ -260,7 +262,7 @@ def key_segments(spark, source_dir, min_bet_pct=1.0):
 
 
 def spin_distribution(spark, source_dir):
-    return segments.spin_distribution(player_totals(spark, source_dir))
+    return segments.spin_distribution(stored(player_totals(spark, source_dir), "player-totals"))
 
 
 def approx_spin_percentiles(spark, source_dir):
@@ -293,12 +295,12 @@ def last_day_rows(spark, source_dir):
 
 
 def exit_balance_profile(spark, source_dir):
-    return churn.exit_balance_profile(last_day_rows(spark, source_dir))
+    return churn.exit_balance_profile(stored(last_day_rows(spark, source_dir), "last-days"))
 
 
 def active_profile(spark, source_dir):
     rows = churn.last_day_rows(Extracts(spark, source_dir).cohort_daily, populations=("active",))
-    return churn.active_profile(rows)
+    return churn.active_profile(stored(rows, "last-days"))
 
 
 # ---- data quality and reconciliation -----------------------------------------
@@ -315,7 +317,7 @@ def login_stay_crosstab(spark, source_dir, max_logins=3):
 
 def stay_spot_check(spark, source_dir, n=5):
     ex = Extracts(spark, source_dir)
-    return quality.stay_spot_check(ex.cohort_daily, ex.cohort_days, n)
+    return quality.stay_spot_check(ex.cohort_daily, n)
 
 
 def retention_nonnull_preview(spark, source_dir, n=10):

@@ -16,7 +16,7 @@ CELL = ["date", "game_id", "domain"]
 
 
 def wide_games_with_rows(normal_rows: DataFrame) -> DataFrame:
-    """Games with at least one Normal row (one row per game)."""
+    """Games with at least one Normal row (one row per game), from those rows or a rollup of them."""
     return normal_rows.select("game_id").distinct()
 
 
@@ -29,7 +29,7 @@ def daily_rows(ex: Extracts) -> DataFrame:
     wide = ex.normal_rows.select(
         F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
         "total_bet", "avg_bet", "spins", F.lit(True).alias("from_wide"))
-    return wide.unionByName(fallback_rows(ex))
+    return wide.unionByName(fallback_rows(ex, wide_games_with_rows(ex.normal_rows)))
 
 
 def daily_cells(rows: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def cells_from_domain_days(domain_days: DataFrame) -> DataFrame:
                  F.lit(True).alias("from_wide")))
 
 
-def fallback_rows(ex: Extracts) -> DataFrame:
-    """Cohort rows of games without any Normal row, shaped like the daily rows."""
-    return except_games(ex.cohort_daily, wide_games_with_rows(ex.normal_rows)).select(
+def fallback_rows(ex: Extracts, wide: DataFrame) -> DataFrame:
+    """Cohort rows of games that aren't among those with a Normal row, shaped like the daily rows."""
+    return except_games(ex.cohort_daily, wide).select(
         F.col("play_date").alias("date"), "game_id", "domain", "player_id", "rtp",
         (F.col("spins") * F.col("avg_bet")).alias("total_bet"), "avg_bet", "spins",
         F.lit(False).alias("from_wide"))
@@ -74,7 +74,7 @@ def fallback_rows(ex: Extracts) -> DataFrame:
 
 def routed_cells(ex: Extracts, domain_days: DataFrame) -> DataFrame:
     """All daily cells: wide games from the rollup, the other games from the cohort rows."""
-    return cells_from_domain_days(domain_days).unionByName(daily_cells(fallback_rows(ex)))
+    return cells_from_domain_days(domain_days).unionByName(daily_cells(fallback_rows(ex, wide_games_with_rows(domain_days))))
 
 
 def dau_daily(cells: DataFrame) -> DataFrame:

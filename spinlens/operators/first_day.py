@@ -102,16 +102,20 @@ def fdr_coverage(sources: dict[str, DataFrame]) -> DataFrame:
                       pct("not_returned", "computable", 1).alias("not_returned_pct"))
 
 
-def fdr_group_summary(gaps: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per record source, game and outcome: counts, players, spins, RTP and bets (4 dp)."""
-    keys = ["record_source", "game_id", "outcome"]
-    rows = (gaps.select(F.lit("gaps").alias("record_source"), "game_id", "player_id", "label",
+def outcome_records(gaps: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Labelled first-day records of both sources, tagged with their source and outcome."""
+    return (gaps.select(F.lit("gaps").alias("record_source"), "game_id", "player_id", "label",
                         "spins", "rtp", "total_bet", F.lit(None).cast("double").alias("avg_bet"))
             .unionByName(flagged.where(F.col("label").isNotNull()).select(
                 F.lit("flagged").alias("record_source"), "game_id", "player_id", "label", "spins",
                 "rtp", F.lit(None).cast("double").alias("total_bet"), "avg_bet"))
             .where(F.col("label").isNotNull())
             .withColumn("outcome", outcome()))
+
+
+def fdr_group_summary(rows: DataFrame) -> DataFrame:
+    """Per record source, game and outcome: counts, players, spins, RTP and bets (4 dp), from outcome_records()."""
+    keys = ["record_source", "game_id", "outcome"]
     base = (rows.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("player_id").alias("players"),
                  F.avg("spins").alias("_as"), F.avg("rtp").alias("_ar"),

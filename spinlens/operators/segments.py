@@ -18,22 +18,22 @@ PERCENTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90,
 TOTAL = "Total"
 
 
-def _game_totals(totals: DataFrame) -> DataFrame:
-    """Per game: all players and their total bet, binned or not."""
-    return totals.groupBy("game_id").agg(F.count(F.lit(1)).alias("_players"),
-                                         F.sum("total_bet").alias("_bet"))
+def _cells(totals: DataFrame, day_bins: Bins, spin_bins: Bins) -> DataFrame:
+    """Players and bets per pair of bins; a value outside all bins has a NULL bin.
+
+    Everything else is computed from these few rows per game.
+    """
+    return (totals.groupBy("game_id", day_bins.label("play_days").alias("day_seg"), spin_bins.label("total_spins").alias("spin_seg"))
+            .agg(F.count(F.lit(1)).alias("player_count"), F.sum("total_bet").alias("total_bet")))
 
 
 def segment_cross(totals: DataFrame, day_bins: Bins = PLAY_DAY_BINS,
                   spin_bins: Bins = SPIN_BINS) -> DataFrame:
     """Observed cells of play-day bin by spin bin: players, bet and their shares of the game."""
-    binned = totals.select("game_id", "total_bet",
-                           day_bins.label("play_days").alias("day_seg"),
-                           spin_bins.label("total_spins").alias("spin_seg"))
-    cells = (binned.where(F.col("day_seg").isNotNull() & F.col("spin_seg").isNotNull())
-             .groupBy("game_id", "day_seg", "spin_seg")
-             .agg(F.count(F.lit(1)).alias("player_count"), F.sum("total_bet").alias("total_bet")))
-    return (cells.join(_game_totals(totals), "game_id", "inner")
+    game = Window.partitionBy("game_id")
+    cells = (_cells(totals, day_bins, spin_bins)
+             .withColumn("_players", F.sum("player_count").over(game)).withColumn("_bet", F.sum("total_bet").over(game)))
+    return (cells.where(F.col("day_seg").isNotNull() & F.col("spin_seg").isNotNull())
             .select("game_id", "day_seg", "spin_seg", "player_count",
                     pct("player_count", "_players", 2).alias("player_pct"),
                     "total_bet",
@@ -48,35 +48,23 @@ def segment_margins(totals: DataFrame, day_bins: Bins = STUDY_PLAY_DAY_BINS,
     Players without both bins are left out of cells and totals but stay in the
     denominators of the shares.
     """
-    binned = totals.select("game_id", "total_bet",
-                           day_bins.label("play_days").alias("day_seg"),
-                           spin_bins.label("total_spins").alias("spin_seg"))
-    binned = binned.where(F.col("day_seg").isNotNull() & F.col("spin_seg").isNotNull())
-    # Grouping sets over the per-player rows: the cells, both margins and the grand total.
-    sets = (binned.groupingSets(
-        [["game_id", "day_seg", "spin_seg"], ["game_id", "day_seg"], ["game_id", "spin_seg"],
-         ["game_id"]], "game_id", "day_seg", "spin_seg")
-        .agg(F.count(F.lit(1)).alias("_count"), F.sum("total_bet").alias("_sum"),
-             F.grouping("day_seg").alias("_all_days"), F.grouping("spin_seg").alias("_all_spins")))
-    sets = sets.select(
-        "game_id",
-        F.when(F.col("_all_days") == 1, F.lit(TOTAL)).otherwise(F.col("day_seg")).alias("day_seg"),
-        F.when(F.col("_all_spins") == 1, F.lit(TOTAL)).otherwise(F.col("spin_seg")).alias("spin_seg"),
-        "_count", "_sum")
+    # A game has at most one cell for each pair of bins, so its cells fit in one array.
+    games = (_cells(totals, day_bins, spin_bins).groupBy("game_id")
+             .agg(F.sum("player_count").alias("_players"), F.sum("total_bet").alias("_bet"),
+                  F.collect_list(F.when(F.col("day_seg").isNotNull() & F.col("spin_seg").isNotNull(),
+                                        F.struct("day_seg", "spin_seg", "player_count", "total_bet"))).alias("_cells")))
     grid = F.array(*[F.struct(F.lit(d).alias("day_seg"), F.lit(s).alias("spin_seg"))
                      for d in (*day_bins.labels, TOTAL) for s in (*spin_bins.labels, TOTAL)])
-    games = _game_totals(totals)
-    frame = games.select("game_id", "_players", "_bet", F.explode(grid).alias("g")).select(
-        "game_id", "_players", "_bet", "g.day_seg", "g.spin_seg")
-    out = frame.join(sets, ["game_id", "day_seg", "spin_seg"], "left")
+    frame = games.withColumn("g", F.explode(grid)).select("game_id", "_players", "_bet", "_cells", "g.day_seg", "g.spin_seg")
+    own = F.filter("_cells", lambda c: F.col("day_seg").isin(TOTAL, c["day_seg"]) & F.col("spin_seg").isin(TOTAL, c["spin_seg"]))
+    count = F.aggregate(own, F.lit(0).cast("bigint"), lambda n, c: n + c["player_count"])
+    bet = F.aggregate(own, F.lit(0.0), lambda x, c: x + F.coalesce(c["total_bet"], F.lit(0.0)))
     is_cell = (F.col("day_seg") != TOTAL) & (F.col("spin_seg") != TOTAL)
-    count = F.coalesce(F.col("_count"), F.lit(0)).cast("bigint")
-    bet = F.coalesce(F.col("_sum"), F.lit(0.0))
-    return out.select(
-        "game_id", "day_seg", "spin_seg", count.alias("player_count"), bet.alias("total_bet"),
-        pct(count, "_players", 2).alias("player_pct"),
-        pct(bet, "_bet", 2).alias("bet_pct"),
-        F.when(is_cell & (count > 0), round_half_up(ratio(bet, count), 0)).alias("avg_bet_per_player"))
+    return (frame.withColumn("player_count", count).withColumn("total_bet", bet)
+            .select("game_id", "day_seg", "spin_seg", "player_count", "total_bet",
+                    pct("player_count", "_players", 2).alias("player_pct"), pct("total_bet", "_bet", 2).alias("bet_pct"),
+                    F.when(is_cell & (F.col("player_count") > 0), round_half_up(ratio("total_bet", "player_count"), 0))
+                    .alias("avg_bet_per_player")))
 
 
 def key_segments(margins: DataFrame, min_bet_pct: float = 1.0,

@@ -7,9 +7,9 @@ built once per ``Marts`` instance, so marts computed together reuse them.
 from __future__ import annotations
 
 import logging
-from functools import cached_property
-
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from spinlens import schemas
 from spinlens.operators import activity, churn, cohorts, first_day, prepare, segments
 from spinlens.sources.extracts import Extracts
 from spinlens.session import checkpoint_root
-from spinlens.sources.sinks import read_back, write_table
+from spinlens.sources.sinks import read_back, stored_meanwhile, write_table
 
 log = logging.getLogger(__name__)
 
@@ -118,46 +118,51 @@ def published(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     return read_back(spark, f"{marts_dir.rstrip('/')}/{name}", "parquet", schemas.MARTS[name])
 
 
+#: What the marts use of the per-player daily rows.
+_COHORT_COLUMNS = ("game_id", "player_id", "play_date", "domain", "spins", "avg_bet", "rtp", "win_ratio", "entry_balance",
+                   "exit_balance", "free_games", "bonus_games", "login_count_d7", "stay")
+
+
 def refresh(ex: Extracts, out_dir: str, parallel: int = 4) -> DataFrame:
     """Rebuild all eleven marts, replacing what was under out_dir, and report row counts.
 
-    The wide extract is rolled up once to one row per player, day and domain
-    and checkpointed to the shared checkpoint folder; daily cells and
-    player-day rows both derive from that rollup, so the largest table is
-    scanned and shuffled once. Marts that do not depend on each other are
-    written by concurrent Spark jobs. The catalog mart is built last, from the
-    written marts. Each mart is Parquet partitioned by game_id; marts are
-    small by construction (bounded by games x days x domains or bins).
+    Each extract is read once. The wide one is rolled up to one row per player,
+    day and domain, from which daily cells, player-days and the choice of
+    source per game derive; of the two cohort extracts, the routed rows are
+    kept with the columns that marts use. These three tables lie in the shared
+    checkpoint folder as Parquet until the marts are written. Marts that do not
+    depend on each other are written by concurrent Spark jobs; the catalog
+    mart is built last, from the written marts. Each mart is Parquet
+    partitioned by game_id; marts are small by construction (bounded by games
+    x days x domains or bins).
     """
-    checkpoint_root(ex.spark)
-    domain_days = prepare.player_domain_days(ex.normal_rows).checkpoint(eager=True)
-    marts = Marts(ex, domain_days=domain_days)
     root = out_dir.rstrip("/")
 
+    def written(name: str) -> DataFrame:
+        return published(ex.spark, root, name)
+
     def publish(name: str, df: DataFrame) -> tuple[str, int]:
-        path = f"{root}/{name}"
-        write_table(df, path, "parquet", partition_by="game_id")
-        back = read_back(ex.spark, path, "parquet", schemas.MARTS[name])
+        write_table(df, f"{root}/{name}", "parquet", partition_by="game_id")
         # One pass over the written mart counts its rows and its distinct keys.
-        n, keys = back.agg(F.count(F.lit(1)),
-                           F.count_distinct(F.struct(*schemas.MART_KEYS[name]))).first()
+        n, keys = written(name).agg(F.count(F.lit(1)), F.count_distinct(F.struct(*schemas.MART_KEYS[name]))).first()
         if n != keys:
             raise ValueError(f"mart {name} has {n - keys} rows repeating a key {schemas.MART_KEYS[name]}")
         log.info("mart %s: %d rows", name, n)
         return name, n
 
-    first = [n for n in MART_NAMES if n != "games"]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        counts = dict(pool.map(lambda n: publish(n, marts.mart(n)), first))
-
-    def written(name: str) -> DataFrame:
-        return read_back(ex.spark, f"{root}/{name}", "parquet", schemas.MARTS[name])
-
-    wide = activity.wide_games_with_rows(ex.normal_rows).select("game_id", F.lit(True).alias("_wide"))
-    cells = (written("dau_daily").join(F.broadcast(wide), "game_id", "left")
-             .select("date", "game_id", F.coalesce("_wide", F.lit(False)).alias("from_wide")))
-    games = activity.game_catalog(cells, written("cohort_matrix"), written("fdr_overview"))
-    counts.update([publish("games", games.to(schemas.MARTS["games"]))])
+    with (ThreadPoolExecutor(max_workers=parallel) as pool, ExitStack() as kept):
+        tables = {"wide-rollup": prepare.player_domain_days(ex.normal_rows),
+                  "cohort-daily": ex.cohort_daily.select(*_COHORT_COLUMNS), "cohort-rows": ex.cohort_rows}
+        checkpoint_root(ex.spark)
+        domain_days, cohort_daily, cohort_rows = pool.map(
+            lambda name: kept.enter_context(stored_meanwhile(tables[name], name)), tables)
+        marts = Marts(ex.using(cohort_daily=cohort_daily, cohort_rows=cohort_rows), domain_days=domain_days)
+        counts = dict(pool.map(lambda n: publish(n, marts.mart(n)), [n for n in MART_NAMES if n != "games"]))
+        wide = activity.wide_games_with_rows(domain_days).select("game_id", F.lit(True).alias("_wide"))
+        cells = (written("dau_daily").join(F.broadcast(wide), "game_id", "left")
+                 .select("date", "game_id", F.coalesce("_wide", F.lit(False)).alias("from_wide")))
+        games = activity.game_catalog(cells, written("cohort_matrix"), written("fdr_overview"))
+        counts.update([publish("games", games.to(schemas.MARTS["games"]))])
     return ex.spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart STRING, row_count BIGINT")
 
 

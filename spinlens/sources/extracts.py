@@ -74,6 +74,12 @@ class Extracts:
     def table(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.source_dir, name)
 
+    def using(self, **views: DataFrame) -> Extracts:
+        """The same extracts with some views, such as cohort_daily, taken from the given frames."""
+        other = Extracts(self.spark, self.source_dir)
+        vars(other).update(views)
+        return other
+
     @cached_property
     def mode_stats(self) -> DataFrame:
         return self.table("mode_stats")

@@ -6,11 +6,14 @@ reads: it writes a new folder and the caller switches to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spinlens.session import work_dir
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None,
                 replace: str = "static") -> None:
@@ -48,6 +51,30 @@ def read_back(spark: SparkSession, path: str, fmt: str, schema: T.StructType) ->
     return reader.format(fmt).load(path).select(*schema.names)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet to a new folder below the checkpoint root and read it from there.
+
+    For rows that several steps of one query need: they are computed once, and
+    a lost executor costs a re-read. The folder stays, as the query's result
+    reads it when it is used.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like stored(), for jobs that write their results: the folder is deleted at the end of the block."""
+    folder = work_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(f"{folder}/table")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+    finally:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:
