@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlens.operators import (activity, churn, cohorts, first_day, lifecycle, monitoring, paths, prepare, quality, reports,
+from spinlens.operators import (activity, churn, cohorts, first_day, lifecycle, luck, monitoring, paths, prepare, quality, reports,
                                 segments, value)
 from spinlens.plans import active_players, churn_model, incremental, ingest, marts as mart_plans, model, studies
 from spinlens import schemas
@@ -214,6 +214,10 @@ def daily_fdr_trend(spark, source_dir):
     return first_day.daily_fdr_trend(_marts(spark, source_dir).records)
 
 
+def first_day_luck_effect(spark, source_dir):
+    return luck.first_day_luck_effect(_marts(spark, source_dir).records)
+
+
 def stay_accuracy(spark, source_dir):
     return first_day.stay_accuracy(_marts(spark, source_dir).flagged)
 

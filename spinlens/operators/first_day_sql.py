@@ -106,3 +106,17 @@ SELECT *, {pct('retained', 'records', 2)} AS retention_pct FROM g"""
 STAY_ACCURACY = ctes("flagged") + f""",
 g AS (SELECT game_id, stay, label, COUNT(*) AS n FROM flagged WHERE label IS NOT NULL GROUP BY ALL)
 SELECT *, {pct('n', 'SUM(n) OVER (PARTITION BY game_id, stay)', 1)} AS pct FROM g"""
+
+FIRST_DAY_LUCK_EFFECT = ctes("mart_records") + f""", r AS (
+    SELECT game_id, play_date, {bins_case('spins', *_SPINS)} AS bin, rtp > 1 AS lucky, label
+    FROM mart_records WHERE rtp IS NOT NULL AND {bins_case('spins', *_SPINS)} IS NOT NULL),
+t AS (SELECT *, bin AS spin_seg FROM r UNION ALL SELECT *, 'all' FROM r),
+-- Each lucky record beside the return rate of the unlucky ones it can be compared with.
+unlucky AS (SELECT game_id, play_date, bin, AVG(label) AS back FROM r WHERE NOT lucky GROUP BY ALL),
+pairs AS (SELECT t.game_id, t.spin_seg, COUNT(*) AS compared, 100 * AVG(t.label - u.back) AS matched_effect
+          FROM t JOIN unlucky u USING (game_id, play_date, bin) WHERE t.lucky GROUP BY ALL)
+SELECT t.game_id, t.spin_seg, COUNT(*) FILTER (WHERE lucky) AS lucky, COUNT(*) FILTER (WHERE NOT lucky) AS unlucky,
+       COALESCE(ANY_VALUE(p.compared), 0) AS compared,
+       100 * (AVG(label) FILTER (WHERE lucky) - AVG(label) FILTER (WHERE NOT lucky)) AS raw_effect,
+       ANY_VALUE(p.matched_effect) AS matched_effect
+FROM t LEFT JOIN pairs p USING (game_id, spin_seg) GROUP BY t.game_id, t.spin_seg"""

@@ -4,7 +4,8 @@ A streaming aggregation in update mode emits, per micro-batch, the new value
 of every key the batch touched. ``changelog_sink`` writes each batch to its own
 folder named by batch id, replacing that folder, so a batch replayed after a
 failure rewrites the same folder instead of adding rows twice. The current
-table is the latest emission of each key.
+table is the latest emission of each key; ``keyed_sink`` merges old batches, so
+that reading it doesn't take longer with every batch.
 """
 
 from __future__ import annotations
@@ -40,12 +41,42 @@ def read_changelog(spark: SparkSession, root: str, schema: T.StructType) -> Data
     return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
-def latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The most recent emission of every key (NULL key parts compare equal)."""
-    rows = read_changelog(spark, root, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*schema.names))
+def _numbered(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    return {int(n.split("=")[1]): f"{root}/{n}" for n in committed_children(spark, root, f"{prefix}=")}
+
+
+def latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], until: int | None = None) -> DataFrame:
+    """The rows of every key's most recent emission, up to the batch `until` if given (NULL key parts compare equal).
+
+    Starts from the newest base that keyed_sink wrote and reads only the batches after it.
+    """
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    bases = {n: path for n, path in _numbered(spark, f"{root}-base", BATCH_COL).items() if until is None or n < until}
+    start = max(bases, default=-1)
+    batches = [path for n, path in _numbered(spark, root, BATCH_COL).items() if n > start and (until is None or n <= until)]
+    rows = spark.createDataFrame([], full)
+    if bases:
+        rows = spark.read.schema(full).option("basePath", f"{root}-base").parquet(bases[start])
+    if batches:
+        newer = spark.read.schema(full).option("basePath", root).parquet(*batches)
+        rows = rows.unionByName(newer) if bases else newer
+    last = F.max(BATCH_COL).over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col(BATCH_COL) == F.col("_last")).select(*schema.names)
+
+
+def keyed_sink(root: str, schema: T.StructType, keys: Sequence[str], every: int = 32):
+    """A changelog_sink of complete sets of rows per key that merges what it holds every so many batches.
+
+    The merged base lies beside the changelog, so latest() reads at most
+    `every` batches however long the stream has run.
+    """
+    write = changelog_sink(root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if (batch_id + 1) % every == 0:
+            latest(batch.sparkSession, root, schema, keys, batch_id).write.mode("overwrite").parquet(batch_path(f"{root}-base", batch_id))
+    return step
 
 
 def run_available(queries) -> None:

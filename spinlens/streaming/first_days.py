@@ -14,17 +14,18 @@ so restarts neither lose nor double count rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlens import schemas
 from spinlens.functions import ratio
 from spinlens.operators.prepare import first_days as find_first_days
 from spinlens.sources.sinks import committed_children
-from spinlens.streaming.changelog import BATCH_COL, batch_path, changelog_sink, read_changelog, run_available
+from spinlens.streaming.changelog import BATCH_COL, batch_path, keyed_sink, latest, run_available
 from spinlens.streaming.sources import landing_stream, normal_stream_rows
 
-KEYS = ["game_id", "player_id", "play_date"]
+PLAYER = ["game_id", "player_id"]
+KEYS = [*PLAYER, "play_date"]
 DAYS = schemas.schema_of(
     "game_id STRING, player_id BIGINT, play_date DATE, spins BIGINT, total_bet DOUBLE, "
     "rtp_sum DOUBLE, rtp_n BIGINT")
@@ -73,7 +74,7 @@ def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_di
     rows = normal_stream_rows(landing_stream(spark, landing_dir, "mode_stats", max_files_per_trigger),
                               game_sources)
     step = fold_batch(spark, root, window_days)
-    emit = changelog_sink(f"{root}/emits")
+    emit = keyed_sink(f"{root}/emits", FIRST_DAYS, PLAYER)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = step(batch, batch_id)
@@ -87,10 +88,7 @@ def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_di
 
 def current_first_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each player's most recently emitted set of first days."""
-    rows = read_changelog(spark, f"{out_dir.rstrip('/')}/emits", FIRST_DAYS)
-    w = Window.partitionBy("game_id", "player_id")
-    return (rows.withColumn("_last", F.max(BATCH_COL).over(w))
-            .where(F.col(BATCH_COL) == F.col("_last")).select(*FIRST_DAYS.names))
+    return latest(spark, f"{out_dir.rstrip('/')}/emits", FIRST_DAYS, PLAYER)
 
 
 def first_day_stream(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_dir: str,

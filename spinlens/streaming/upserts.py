@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spinlens import schemas
 from spinlens.plans.ingest import DELIVERY_ORDER, descending_text
 from spinlens.sources.extracts import COHORT, clean_doubles, enabled_games
-from spinlens.streaming.changelog import changelog_sink, latest, run_available
+from spinlens.streaming.changelog import keyed_sink, latest, run_available
 from spinlens.streaming.sources import landing_stream
 
 KEYS = ["game_id", "player_id", "play_date"]
@@ -38,7 +38,7 @@ def start(spark: SparkSession, landing_dir: str, game_sources: DataFrame, out_di
                   .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
                   .trigger(availableNow=True).start())
     q_table = (winners.writeStream.outputMode("update")
-               .foreachBatch(changelog_sink(f"{root}/table"))
+               .foreachBatch(keyed_sink(f"{root}/table", schemas.PLAYER_DAILY, KEYS))
                .option("checkpointLocation", f"{root}/_checkpoints/table")
                .trigger(availableNow=True).start())
     return [q_rejected, q_table]

@@ -40,6 +40,7 @@ CASES = {
     "login_count_recompute": (jobs.login_count_recompute, prepare_sql.LOGIN_COUNT_RECOMPUTE, False),
     "cohort_members": (jobs.cohort_members, prepare_sql.COHORT_MEMBERS, False),
     "fdr_coverage": (jobs.fdr_coverage, first_day_sql.FDR_COVERAGE, False),
+    "first_day_luck_effect": (jobs.first_day_luck_effect, first_day_sql.FIRST_DAY_LUCK_EFFECT, False),
     "fdr_group_summary": (jobs.fdr_group_summary, first_day_sql.FDR_GROUP_SUMMARY, False),
     "fdr_spin_shares": (jobs.fdr_spin_shares, first_day_sql.FDR_SPIN_SHARES, False),
     "fdr_rtp_shares": (jobs.fdr_rtp_shares, first_day_sql.FDR_RTP_SHARES, False),

@@ -10,7 +10,7 @@ import pytest
 from fixtures import DOMAIN, GAME, game_sources_rows
 from spinlens import schemas
 from spinlens.session import work_dir
-from spinlens.streaming import daily_activity, first_days, late_rows, upserts
+from spinlens.streaming import changelog, churn_events, daily_activity, first_days, late_rows, upserts
 
 
 def _land(spark, landing: str, batch: int, rows, schema) -> None:
@@ -108,3 +108,41 @@ def test_upserts_without_a_matching_row_are_empty(spark):
     row = (GAME, 1, dt.date(2026, 1, 3), DOMAIN, 5, 1.0, 0.9, 1.0, 10.0, 10.0, 0, 0, 1, 1, dt.datetime(2026, 1, 4))
     _land(spark, f"{work}/landing", 1, [row], schemas.PLAYER_DAILY)
     assert upserts.player_daily_stream_upsert(spark, f"{work}/landing", none, f"{work}/out").count() == 0
+
+
+def _pd(player, day, game=GAME):
+    loaded = dt.datetime(2026, 1, day) + dt.timedelta(days=1)
+    return (game, player, dt.date(2026, 1, day), DOMAIN, 1, 1.0, 1.0, 1.0, 1.0, 1.0, 0, 0, None, None, loaded)
+
+
+def test_churn_is_reported_when_due_and_withdrawn_by_late_rows(spark):
+    work = work_dir(spark, "stream-test")
+    landing, out = f"{work}/landing", f"{work}/out"
+    sources = spark.createDataFrame(game_sources_rows(), schemas.GAME_SOURCES)
+    other = spark.createDataFrame([_pd(9, 30, "unknown")], schemas.PLAYER_DAILY)
+
+    def after(batch, rows):
+        _land(spark, landing, batch, rows, schemas.PLAYER_DAILY)
+        found = churn_events.churn_events_stream(spark, landing, sources, out).collect()
+        return sorted((r.player_id, r.last_date.day, r.churned_on.day, r.return_date and r.return_date.day) for r in found)
+
+    assert after(1, other.collect()) == []
+    assert after(2, [_pd(1, 1), _pd(1, 1), _pd(2, 8)]) == []
+    # The game reaches the 9th through another player, who makes the break of the first one due.
+    assert after(3, [_pd(2, 9)]) == [(1, 1, 9, None)]
+    assert after(4, [_pd(1, 12), _pd(2, 17)]) == [(1, 1, 9, 12)]
+    assert after(5, [_pd(1, 5)]) == []
+    assert after(6, [_pd(2, 20)]) == [(1, 12, 20, None)]
+
+
+def test_merged_batches_leave_the_current_rows_as_they_are(spark):
+    root, schema = f"{work_dir(spark, 'changelog-test')}/log", schemas.schema_of("k BIGINT, v BIGINT")
+    sink, held = changelog.keyed_sink(root, schema, ["k"], every=3), {}
+    for batch in [0, 1, 2, 2, 3, 4, 5, 5, 6]:
+        rows = {k: [(k, 10 * batch + n) for n in range(1 + batch % 2)] for k in (batch % 4, None)}
+        held |= rows
+        sink(spark.createDataFrame([r for own in rows.values() for r in own], schema), batch)
+        found = changelog.latest(spark, root, schema, ["k"])
+        assert sorted(map(str, found.collect())) == sorted(str(r) for r in spark.createDataFrame(sum(held.values(), []), schema).collect())
+    # Only the newest merged rows and the batch after them are read.
+    assert {f.split("batch_id=")[1][:12] for f in found.inputFiles()} == {f"{5:012d}", f"{6:012d}"}
