@@ -23,6 +23,8 @@ from spinlens.llm import words
 #: One term in so many is in a lexicon of each level; a level has SLOTS lexicons.
 RATES = (4, 16, 64, 256, 1024)
 SLOTS = 32
+#: Terms that a task holds before it passes their counts on.
+_MOST_HELD = 2_000_000
 _NO_ID = -(1 << 63)
 
 
@@ -35,49 +37,33 @@ def _distinct_terms(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def _tally(terms: list[np.ndarray]) -> pa.RecordBatch:
+    found, n = np.unique(np.concatenate(terms), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["term", "n"])
+
+
 def band_lexicon(docs: DataFrame, least: float = 0.001, most: float = 0.05) -> np.ndarray:
     """Sorted hashes of the terms that occur in a share of all documents from `least` to `most`.
 
-    A term that reaches `least` overall reaches it in some task's documents, so
-    a first pass names the candidates and a second counts them exactly. There
-    are at most (mean distinct terms of a document) / least of them, however
-    large the corpus.
+    Tasks count the terms of a few million places at a time and Spark adds the
+    counts up. Only the terms within the band are collected, at most (mean
+    distinct terms of a document) / least, however large the corpus.
     """
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-
-    def tally(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-        new = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
-        return terms[new], np.diff(np.append(new, len(terms)))
-
-    def frequent(batches):
-        rows, parts = 0, []
-        for batch in words.small_batches(batches, "text"):
-            rows += batch.num_rows
-            parts.append(np.concatenate(_distinct_terms(batch.column("text"))))
-        terms, n = tally(parts)
-        yield pa.RecordBatch.from_arrays([pa.array(terms[n >= least * rows].view(np.int64))], ["term"])
-
-    named = texts.mapInArrow(frequent, "term bigint").distinct().toArrow().column("term").to_numpy()
-    candidates = np.sort(named.view(np.uint64))
-
     def count(batches):
-        found, rows = np.zeros(len(candidates) + 1, np.int64), 0
+        held = []
         for batch in words.small_batches(batches, "text"):
-            rows += batch.num_rows
-            terms = np.concatenate(_distinct_terms(batch.column("text")))
-            at = np.searchsorted(candidates, terms)
-            hit = at < len(candidates)
-            hit[hit] = candidates[at[hit]] == terms[hit]
-            found[:-1] += np.bincount(at[hit], minlength=len(candidates))
-        found[-1] = rows
-        full = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(found[full])], ["place", "n"])
-
-    counted = texts.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    n = np.zeros(len(candidates) + 1, np.int64)
-    n[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
-    return candidates[(n[:-1] >= least * n[-1]) & (n[:-1] <= max(1, most * n[-1]))]
+            held += _distinct_terms(batch.column("text"))
+            if sum(map(len, held)) > _MOST_HELD:
+                yield _tally(held)
+                held = []
+        if held:
+            yield _tally(held)
+
+    total = docs.count()
+    counted = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "term bigint, n bigint")
+               .groupBy("term").agg(F.sum("n").alias("n")))
+    inside = counted.where(F.col("n").between(least * total, max(1, most * total))).select("term").toArrow()
+    return np.sort(inside.column("term").to_numpy().view(np.uint64))
 
 
 def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
