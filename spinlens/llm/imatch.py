@@ -129,16 +129,17 @@ def _place(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("bigint"), F.lit(_NO_ID))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ids: DataFrame) -> DataFrame:
     """Add next_<column> of the document that follows in descending doc_id; the first follows the last.
 
-    docs has the number of each document's range in column bucket. The first
+    docs has the number of each document's range in column bucket, and ids has
+    doc_id and bucket of the same rows, without what is costly to compute. The first
     document of each range is also sent to the range before it, so no task
     orders all of them. Rows without a doc_id come last; rows with equal ids
     are in order of `columns`.
     """
     placed = docs.withColumn("place", _place(F.col("doc_id")))
-    tops = placed.groupBy("bucket").agg(F.max("place").alias("place"))
+    tops = ids.groupBy("bucket").agg(F.max(_place(F.col("doc_id"))).alias("place"))
     order = Window.orderBy("bucket")
     tops = tops.select("place", F.coalesce(F.lead("bucket").over(order), F.first("bucket").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("also"))
@@ -162,13 +163,20 @@ def compare_with_edits(docs: DataFrame, least: float = 0.001, most: float = 0.05
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
+    def bucket(ids: pa.Array) -> pa.Array:
+        place = pc.fill_null(ids, _NO_ID).to_numpy().astype(np.float64)
+        return pa.array(np.searchsorted(bounds, place, side="right"), pa.int32())
+
+    def deal(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bucket(batch.column("doc_id"))], ["doc_id", "bucket"])
+
     def mark(batches):
         for batch in words.small_batches(batches, "text"):
             marks = fingerprints(batch.column("text"), lexicon)
-            place = pc.fill_null(batch.column("doc_id"), _NO_ID).to_numpy().astype(np.float64)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.searchsorted(bounds, place, side="right"), pa.int32()),
-                 pa.array([x.tobytes() for x in marks], pa.binary())], ["doc_id", "text", "bucket", "mark"])
+                [*batch.columns, bucket(batch.column("doc_id")), pa.array([x.tobytes() for x in marks], pa.binary())],
+                ["doc_id", "text", "bucket", "mark"])
 
     def compare(batches):
         for batch in words.small_batches(batches, "edited"):
@@ -182,7 +190,8 @@ def compare_with_edits(docs: DataFrame, least: float = 0.001, most: float = 0.05
 
     n, tail = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail))
-    pairs = (with_next(texts.mapInArrow(mark, "doc_id bigint, text string, bucket int, mark binary"), ["text", "mark"])
+    marked = texts.mapInArrow(mark, "doc_id bigint, text string, bucket int, mark binary")
+    pairs = (with_next(marked, ["text", "mark"], texts.select("doc_id").mapInArrow(deal, "doc_id bigint, bucket int"))
              .select("doc_id", n.cast("bigint").alias("n_chars"), "mark", "next_mark", edited.alias("edited"))
              .withColumn("edited_sha256", F.sha2("edited", 256)))
     result = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
