@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, drop_near_duplicates
@@ -184,6 +185,19 @@ def test_quality_and_toxicity_follow_their_labels(spark):
     assert {k for k in range(300) if k % 3 == 0} <= kept and not any(k % 3 == 2 for k in kept)
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    # More trusted documents than fit into a sample; their texts are made-up numbers.
+    number = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: (F.abs(F.xxhash64("id", k)) % 1000).cast("string"))
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", number).alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    # If all documents are trusted, trusted text and the whole corpus are the same.
+    assert judge_quality(docs, labels).where("target_score <> 0").count() == 0
+    found = judge_quality(docs, labels.where("doc_id % 12 > 0"), lost_trusted=0.01, margin=0.0).where("not base_failed").collect()
+    assert len(found) == 24_000
+    reached = sorted(r.target_score for r in found if r.doc_id % 12)
+    assert all(r.kept == (r.target_score >= reached[220]) for r in found)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Invented contact data for this test.
     texts = ["Ask jo.7@mail.example, +1 (017) 555-7713, 4111111111111111.", "4111 1111 1111 1111 on 2024-02-29 from 10.1.2.3",

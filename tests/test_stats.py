@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlens.functions import (PLAY_DAY_BINS, RTP_BINS, bracketed_quantiles, exact_percentiles,
-                                round_half_up)
+                                round_half_up, value_above_share)
 
 FRACTIONS = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
 
@@ -28,6 +28,16 @@ def _groups():
     return [(g, v) for g, vals in data.items() for v in vals]
 
 
+def test_value_above_share_is_exact(spark):
+    df = spark.createDataFrame(_groups(), "g string, v double")
+    for g in ("ties", "gauss", "const", "one", "two", "nulls"):
+        vals = sorted(v for gg, v in _groups() if gg == g and v is not None)
+        for share in (0.0, 0.005, 0.7, 1.0):
+            expected = vals[min(int(len(vals) * share), len(vals) - 1)]
+            assert value_above_share(df.where(F.col("g") == g), "v", share, bins=20) == expected, (g, share)
+    assert value_above_share(df.where("false"), "v", 0.5) is None
+
+
 def test_bracketed_quantiles_match_numpy(spark):
     rows = _groups()
     df = spark.createDataFrame(rows, "g string, v double")
